@@ -12,6 +12,7 @@ Steps:
 * ``log``      ``ln(x)`` for x > 0, 0 for x = 0, NULL for x < 0
 * ``standard`` ``(x - mean) / population sd``, a zero sd counts as 1
 * ``onehot``   one slot per sorted distinct training value, unseen values give all zeros
+* ``("array", width)`` the column already holds a fixed-width ``array<double>`` (for example hashed text)
 * a callable   any stateless ``Column -> Column`` function (for example a pandas UDF)
 """
 
@@ -47,6 +48,8 @@ class FittedBlock:
         kind, params = self.steps[-1] if self.steps else ("identity", None)
         if kind == "onehot":
             return len(params)
+        if kind == "array":
+            return int(params)
         return 1
 
     def expression(self, source: Column | None = None) -> Column:
@@ -54,7 +57,7 @@ class FittedBlock:
         cur = F.col(self.column) if source is None else source
         for kind, params in self.steps:
             cur = apply_step(kind, params, cur)
-        if not self.steps or self.steps[-1][0] != "onehot":
+        if not self.steps or self.steps[-1][0] not in ("onehot", "array"):
             cur = F.array(cur.cast("double"))
         return cur
 
@@ -81,6 +84,8 @@ def apply_step(kind: str, params, cur: Column) -> Column:
         return one_hot_expression(cur, params)
     if kind == "function":
         return params(cur)
+    if kind == "array":
+        return cur
     raise ValueError(f"unknown encoder step {kind!r}")
 
 
@@ -124,6 +129,8 @@ def _stat_params(kind: str, row, tag: str):
 def _normalise_step(step):
     if callable(step) and not isinstance(step, str):
         return ("function", step)
+    if isinstance(step, tuple):
+        return step
     return (step, None)
 
 
@@ -146,7 +153,7 @@ def fit_blocks(train: DataFrame, specs: Sequence[BlockSpec], group_col: str | No
             if d >= len(chain):
                 continue
             kind, params = chain[d]
-            if kind == "function":
+            if kind in ("function", "array"):
                 continue
             # Expression of the block up to this depth; the same fitted prefix for every group only when
             # ungrouped, so grouped fitting evaluates per group below.
@@ -162,7 +169,7 @@ def fit_blocks(train: DataFrame, specs: Sequence[BlockSpec], group_col: str | No
                     continue
                 kind, params = chain[d]
                 tag = next((t for c, k, t in needs if c == col), None)
-                value = params if kind == "function" else _stat_params(kind, row, tag) if tag else None
+                value = params if kind in ("function", "array") else _stat_params(kind, row, tag) if tag else None
                 fitted_by_group[None][col].steps.append((kind, value))
         else:
             exprs = []
@@ -176,7 +183,7 @@ def fit_blocks(train: DataFrame, specs: Sequence[BlockSpec], group_col: str | No
                         continue
                     kind, params = chain[d]
                     tag = next((t for c, k, t in needs if c == col), None)
-                    value = params if kind == "function" else _stat_params(kind, rows.get(g), tag) if tag else None
+                    value = params if kind in ("function", "array") else _stat_params(kind, rows.get(g), tag) if tag else None
                     fitted_by_group[g][col].steps.append((kind, value))
     return fitted_by_group[None] if group_col is None else fitted_by_group
 

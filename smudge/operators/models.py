@@ -32,16 +32,25 @@ class LinearModel:
 
     def margin(self, features: Column) -> Column:
         w = F.array(*[F.lit(float(x)) for x in self.weights])
-        checked = F.when(F.size(features) == F.lit(len(self.weights)), features).otherwise(
-            F.raise_error(F.lit(f"feature vector length differs from the {len(self.weights)} model weights"))
-        )
-        dot = F.aggregate(F.zip_with(checked, w, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-        return dot + F.lit(float(self.intercept))
+        return LinearModel.margin_with(features, w, F.lit(float(self.intercept)), len(self.weights))
 
     def predict(self, features: Column) -> Column:
         """1 when ``w.x + b > 0``, else 0 (a score of exactly 0 gives 0)."""
         return F.when(self.margin(features) > 0, F.lit(1)).otherwise(F.lit(0))
 
+    @staticmethod
+    def margin_with(features: Column, weights: Column, intercept: Column, width: int) -> Column:
+        checked = F.when(F.size(features) == F.lit(width), features).otherwise(
+            F.raise_error(F.lit(f"feature vector length differs from the {width} model weights"))
+        )
+        dot = F.aggregate(F.zip_with(checked, weights, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+        return dot + intercept
+
+    @staticmethod
+    def predict_with(features: Column, weights: Column, intercept: Column, width: int) -> Column:
+        m = LinearModel.margin_with(features, weights, intercept, width)
+        return F.when(m > 0, F.lit(1)).otherwise(F.lit(0))
+
 
 def model_from_table(weights: DataFrame) -> LinearModel:
     """Read a ``(position, weight)`` table (one row per feature position and -1 for the intercept)."""
@@ -64,8 +73,8 @@ def fit_logistic(
     reg: float = 1e-4,
     l1: bool = False,
     weight_col: str | None = None,
-    max_iter: int = 200,
-    tol: float = 1e-8,
+    max_iter: int = 100,
+    tol: float = 1e-5,
 ) -> LinearModel:
     """Logistic regression minimising mean (weighted) log loss plus ``reg * 0.5 * |w|^2`` or ``reg * |w|_1``.
 

@@ -29,6 +29,7 @@ from smudge.operators.encoders import BlockSpec, FittedBlock, assemble, fit_bloc
 from smudge.operators.metrics import confusion_counts, group_error_rates
 from smudge.operators.models import LinearModel, fit_logistic, fit_many
 from smudge.operators.sampling import select_exact
+from smudge.plans.scenarios import label_scenarios, scenario_features, score_scenarios
 from smudge.session import materialise, table_path
 from smudge.sources.census import load_census
 
@@ -116,17 +117,7 @@ def start_income(census: DataFrame) -> IncomeRun:
 
 
 def score(df: DataFrame, blocks_by_scenario, model_by_scenario, scenario_col: str | None = None) -> DataFrame:
-    """Predictions for rows of ``df`` with per-scenario encoders and models (CASE over the scenario)."""
-    if scenario_col is None:
-        vec = assemble([blocks_by_scenario[c] for c in block_order()])
-        return df.withColumn("prediction", model_by_scenario.predict(vec))
-    pred = None
-    for s, blocks in blocks_by_scenario.items():
-        model = model_by_scenario[s]
-        p = model.predict(assemble([blocks[c] for c in block_order()]))
-        cond = F.col(scenario_col) == F.lit(s)
-        pred = F.when(cond, p) if pred is None else pred.when(cond, p)
-    return df.withColumn("prediction", pred)
+    return score_scenarios(df, block_order(), blocks_by_scenario, model_by_scenario, scenario_col)
 
 
 def baseline_metrics(run: IncomeRun) -> DataFrame:
@@ -145,15 +136,6 @@ def _check_features(scenarios: Sequence[tuple]):
             raise ValueError(f"unknown feature {feature!r}; corruptible features: {sorted(CORRUPTION_KINDS)}")
 
 
-def _label_scenarios(df: DataFrame, scenarios: Sequence[tuple], scenario_col: str = "scenario") -> DataFrame:
-    feat, frac = None, None
-    for i, (f, p) in enumerate(scenarios):
-        cond = F.col(scenario_col) == F.lit(i)
-        feat = F.when(cond, F.lit(f)) if feat is None else feat.when(cond, F.lit(f))
-        frac = F.when(cond, F.lit(float(p))) if frac is None else frac.when(cond, F.lit(float(p)))
-    return df.withColumn("feature", feat).withColumn("corruption_fraction", frac.cast("double"))
-
-
 def corrupted_test(run: IncomeRun, scenarios: Sequence[tuple], seed) -> DataFrame:
     _check_features(scenarios)
     return corrupt_scenarios(run.test, KEY, "test", scenarios, CORRUPTION_KINDS, seed)
@@ -166,7 +148,7 @@ def test_only_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFAULT_S
     models = {i: run.model for i in range(len(scenarios))}
     preds = score(variants, blocks, models, "scenario")
     m = group_error_rates(preds, "group_white", ["scenario"])
-    return _label_scenarios(m, scenarios).select("scenario", "feature", "corruption_fraction", *METRIC_COLUMNS)
+    return label_scenarios(m, scenarios).select("scenario", "feature", "corruption_fraction", *METRIC_COLUMNS)
 
 
 def train_and_test_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED, workers: int = 4) -> DataFrame:
@@ -183,24 +165,20 @@ def train_and_test_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFA
         b = dict(run.blocks)
         b[feature] = refit[i][feature]
         blocks_by_scenario[i] = b
-    vec = None
-    for i, blocks in blocks_by_scenario.items():
-        e = assemble([blocks[c] for c in block_order()])
-        cond = F.col("scenario") == F.lit(i)
-        vec = F.when(cond, e) if vec is None else vec.when(cond, e)
-    train_feats = train_var.select("scenario", "label", vec.alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
-    train_feats.count()
-    jobs = [
-        (lambda i=i: fit_logistic(train_feats.where(F.col("scenario") == i), reg=L2_PENALTY))
-        for i in range(len(scenarios))
+    vec = scenario_features(block_order(), blocks_by_scenario, "scenario")
+    train_feats = train_var.select("scenario", "label", vec.alias("features"))
+    per_scenario = [
+        train_feats.where(F.col("scenario") == i).persist(StorageLevel.MEMORY_AND_DISK) for i in range(len(scenarios))
     ]
+    jobs = [(lambda d=d: fit_logistic(d, reg=L2_PENALTY)) for d in per_scenario]
     models = dict(enumerate(fit_many(jobs, workers)))
-    train_feats.unpersist()
+    for d in per_scenario:
+        d.unpersist()
     train_var.unpersist()
     test_var = corrupted_test(run, scenarios, seed)
     preds = score(test_var, blocks_by_scenario, models, "scenario")
     m = group_error_rates(preds, "group_white", ["scenario"])
-    return _label_scenarios(m, scenarios).select("scenario", "feature", "corruption_fraction", *METRIC_COLUMNS)
+    return label_scenarios(m, scenarios).select("scenario", "feature", "corruption_fraction", *METRIC_COLUMNS)
 
 
 def sweep_scenarios(features=SWEEP_FEATURES, fractions=SWEEP_FRACTIONS) -> list:
@@ -248,7 +226,7 @@ def corruption_effect(census: DataFrame, scenarios: Sequence[tuple], seed=DEFAUL
         F.sum(F.col("corrupted").cast("int")).cast("bigint").alias("n_selected"),
         F.sum((F.col("_new") != F.col("_clean")).cast("int")).cast("bigint").alias("n_changed"),
     )
-    return _label_scenarios(changed, scenarios).select("feature", "corruption_fraction", "n_selected", "n_changed")
+    return label_scenarios(changed, scenarios).select("feature", "corruption_fraction", "n_selected", "n_changed")
 
 
 # ---------------------------------------------------------------------------------------------------------------
