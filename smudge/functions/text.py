@@ -27,17 +27,22 @@ def tokens(text: Column) -> Column:
 
 
 def ngrams(toks: Column, n: int) -> Column:
-    """Consecutive ``n``-token windows joined by one space; empty when there are fewer than n tokens."""
+    """Consecutive ``n``-token windows joined by one space; empty when there are fewer than n tokens.
+
+    Built by zipping the token array with copies of itself shifted by 1..n-1 positions, so the token array is
+    computed once per row (a reference inside a lambda would be evaluated once per position).
+    """
     if n == 1:
         return toks
-    return F.when(
-        F.size(toks) >= n,
-        F.transform(F.sequence(F.lit(1), F.size(toks) - (n - 1)), lambda i: F.array_join(F.slice(toks, i, n), " ")),
-    ).otherwise(F.array().cast("array<string>"))
+    grams = toks
+    for shift in range(1, n):
+        shifted = F.slice(toks, shift + 1, F.greatest(F.size(toks) - shift, F.lit(0)))
+        grams = F.zip_with(grams, shifted, lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.filter(grams, lambda g: g.isNotNull())
 
 
 def ngrams_1_to(text: Column, max_n: int = 3) -> Column:
-    """All word 1- to ``max_n``-grams of a text."""
+    """All word 1- to ``max_n``-grams of a text, shortest first."""
     toks = tokens(text)
     return F.concat(*[ngrams(toks, n) for n in range(1, max_n + 1)])
 
