@@ -416,3 +416,18 @@ def sample_fraction_job(
 def permutation_of(spark: SparkSession, data_dir: str, side: str = "test"):
     """The workclass permutation drawn for one side (for inspection)."""
     return draw_corruption(_side(spark, data_dir, side), "workclass", "shift", DEFAULT_SEED, side).param
+
+
+def features_with_function_step(prepared: DataFrame, fn, columns=("age", "hours_per_week")) -> DataFrame:
+    """Numeric blocks whose middle step is a caller-supplied stateless column function (in place of the log):
+    mean fill, ``fn``, standardisation; statistics still come from training rows only."""
+    specs = [BlockSpec(c, ["mean", fn, "standard"]) for c in columns]
+    blocks = fit_blocks(prepared.where(F.col("split") == "train"), specs)
+    vec = assemble([blocks[c] for c in columns])
+    return prepared.select(KEY, "split", vec.alias("features"))
+
+
+def function_step_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The income numeric blocks with the square root as a caller-supplied step."""
+    prepared = prepare_income(census_from_dir(spark, data_dir))
+    return features_with_function_step(prepared, F.sqrt)
