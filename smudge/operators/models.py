@@ -7,6 +7,7 @@ one plan with no model object on the executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -18,6 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+# Feature bytes per partition of a fit. Each solver iteration is one pass over the partitions, so small training
+# sets are fitted in few partitions (less scheduling per iteration) and large ones keep their parallelism.
+FIT_PARTITION_BYTES = 64 << 20
+
 WEIGHT_SCHEMA = StructType([StructField("position", IntegerType(), False), StructField("weight", DoubleType(), False)])
 
 
@@ -66,6 +71,12 @@ def model_from_table(weights: DataFrame) -> LinearModel:
     return LinearModel([ws.get(i, 0.0) for i in range(width)], intercept)
 
 
+def fit_partitions(rows: int, width: int, current: int) -> int:
+    """Partitions for a fit over ``rows`` dense vectors of ``width`` doubles (never more than there are now)."""
+    wanted = max(1, math.ceil(rows * max(width, 1) * 8 / FIT_PARTITION_BYTES))
+    return max(1, min(current, wanted))
+
+
 def fit_logistic(
     train: DataFrame,
     features: str = "features",
@@ -81,8 +92,10 @@ def fit_logistic(
     Features are not standardised by the solver, so the objective is the one stated; the intercept is not
     penalised.
     """
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(F.col(features))).alias("w")).first()
     data = train.select(array_to_vector(F.col(features)).alias("_features"), F.col(label).cast("double").alias("_label"),
                         *([F.col(weight_col).cast("double").alias("_w")] if weight_col else []))
+    data = data.coalesce(fit_partitions(int(stats["n"] or 0), int(stats["w"] or 0), data.rdd.getNumPartitions()))
     lr = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",

@@ -151,7 +151,7 @@ def test_only_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFAULT_S
     return label_scenarios(m, scenarios).select("scenario", "feature", "corruption_fraction", *METRIC_COLUMNS)
 
 
-def train_and_test_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED, workers: int = 4) -> DataFrame:
+def train_and_test_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED, workers: int = 8) -> DataFrame:
     """Each scenario corrupts both sides independently, refits its column's encoder and the model."""
     _check_features(scenarios)
     train_var = corrupt_scenarios(run.train, KEY, "train", scenarios, CORRUPTION_KINDS, seed).persist(

@@ -222,7 +222,7 @@ def test_only_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_S
     )
 
 
-def train_and_test_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED, workers: int = 4) -> DataFrame:
+def train_and_test_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED, workers: int = 8) -> DataFrame:
     """Corrupt both sides per scenario, refit the affected block (text for text columns) and the model."""
     train_var = with_text_vector(corrupted_side(run.train, "train", scenarios, seed)).persist(
         StorageLevel.MEMORY_AND_DISK
