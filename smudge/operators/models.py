@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,10 +93,11 @@ def fit_logistic(
     Features are not standardised by the solver, so the objective is the one stated; the intercept is not
     penalised.
     """
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(F.col(features))).alias("w")).first()
-    data = train.select(array_to_vector(F.col(features)).alias("_features"), F.col(label).cast("double").alias("_label"),
-                        *([F.col(weight_col).cast("double").alias("_w")] if weight_col else []))
-    data = data.coalesce(fit_partitions(int(stats["n"] or 0), int(stats["w"] or 0), data.rdd.getNumPartitions()))
+    wide = train.select(array_to_vector(F.col(features)).alias("_features"), F.col(label).cast("double").alias("_label"),
+                        F.size(F.col(features)).alias("_d"),
+                        *([F.col(weight_col).cast("double").alias("_w")] if weight_col else [])).persist()
+    stats = wide.agg(F.count(F.lit(1)).alias("n"), F.max("_d").alias("w")).first()
+    data = wide.drop("_d").coalesce(fit_partitions(int(stats["n"] or 0), int(stats["w"] or 0), wide.rdd.getNumPartitions()))
     lr = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",
@@ -109,7 +111,10 @@ def fit_logistic(
     )
     if weight_col:
         lr.setWeightCol("_w")
-    m = lr.fit(data)
+    try:
+        m = lr.fit(data)
+    finally:
+        wide.unpersist()
     return LinearModel([float(x) for x in m.coefficients.toArray()], float(m.intercept))
 
 
@@ -141,3 +146,124 @@ def log_loss_objective(x: np.ndarray, y: np.ndarray, w: np.ndarray, b: float, re
     data = float(np.sum(sw * loss) / np.sum(sw))
     pen = reg * float(np.sum(np.abs(w))) if l1 else reg * 0.5 * float(w @ w)
     return data + pen
+
+
+def fit_logistic_l2_grouped(
+    df: DataFrame,
+    features: str = "features",
+    label: str = "label",
+    reg: float = 1e-4,
+    group_col: str | None = None,
+    weight_col: str | None = None,
+    max_iter: int = 30,
+    tol: float = 1e-10,
+) -> dict:
+    """L2 logistic regression by Newton's method, one model per value of ``group_col`` in the same passes.
+
+    Minimises mean (weighted) log loss plus ``reg * 0.5 * |w|^2`` (intercept not penalised) per group. Each
+    iteration is one Spark job: every partition computes, per group, the loss, gradient and Hessian of its rows
+    at the current weights (numpy over Arrow batches), and a keyed sum adds them up; the driver solves one small
+    ``(d+1) x (d+1)`` system per group. A step that raises the objective is halved. Newton needs a handful of
+    passes where first-order solvers need about a hundred, which is what matters when one pass reads the data.
+    Returns ``{group: LinearModel}`` (key ``None`` without ``group_col``).
+    """
+    g = F.col(group_col).cast("string") if group_col else F.lit("")
+    data = df.select(
+        g.alias("_g"),
+        F.col(features).cast("array<double>").alias("_x"),
+        F.col(label).cast("double").alias("_y"),
+        (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("_w"),
+    )
+    # Cache at full parallelism first (the feature plan runs once, in parallel), then narrow the cached rows.
+    wide = data.persist()
+    stats = wide.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_x")).alias("d")).collect()
+    if not stats:
+        wide.unpersist()
+        return {}
+    dim = max(int(r["d"] or 0) for r in stats)
+    n_rows = sum(int(r["n"]) for r in stats)
+    data = wide.coalesce(fit_partitions(n_rows, dim, wide.rdd.getNumPartitions()))
+    groups = [r["_g"] for r in stats]
+    beta = {k: np.zeros(dim + 1) for k in groups}
+    prev = {k: (None, None) for k in groups}  # (objective, weights) of the last accepted point
+    step = {k: None for k in groups}
+    done = set()
+    penal = np.r_[np.ones(dim), 0.0] * reg
+    schema = "g string, kind string, idx int, value double"
+    try:
+        for _ in range(max_iter):
+            todo = [k for k in groups if k not in done]
+            if not todo:
+                break
+            current = {k: beta[k] for k in todo}
+
+            def partial(batches, current=current):
+                acc = {}
+                for pdf in batches:
+                    for key, sub in pdf.groupby("_g"):
+                        if key not in current:
+                            continue
+                        x = np.stack(sub["_x"].to_numpy())
+                        x1 = np.hstack([x, np.ones((len(x), 1))])
+                        y = sub["_y"].to_numpy()
+                        w = sub["_w"].to_numpy()
+                        z = x1 @ current[key]
+                        p = 0.5 * (1.0 + np.tanh(0.5 * z))
+                        loss = float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
+                        grad = x1.T @ (w * (p - y))
+                        hess = (x1 * (w * p * (1.0 - p))[:, None]).T @ x1
+                        a = acc.setdefault(key, [0.0, 0.0, 0.0, 0.0])
+                        a[0] += loss
+                        a[1] += float(np.sum(w))
+                        a[2] = a[2] + grad
+                        a[3] = a[3] + hess
+                for key, (loss, sw, grad, hess) in acc.items():
+                    m = len(grad)
+                    yield pd.DataFrame(
+                        {
+                            "g": key,
+                            "kind": ["l", "s"] + ["g"] * m + ["h"] * (m * m),
+                            "idx": np.r_[0, 0, np.arange(m), np.arange(m * m)].astype(np.int32),
+                            "value": np.r_[loss, sw, grad, hess.reshape(-1)],
+                        }
+                    )
+
+            sums = data.mapInPandas(partial, schema).groupBy("g", "kind", "idx").agg(F.sum("value").alias("value"))
+            parts: dict = {}
+            for r in sums.collect():
+                parts.setdefault(r["g"], {}).setdefault(r["kind"], {})[r["idx"]] = r["value"]
+            m = dim + 1
+            for k in todo:
+                got = parts.get(k)
+                if got is None:
+                    done.add(k)
+                    continue
+                sw = got["s"][0]
+                b = beta[k]
+                objective = got["l"][0] / sw + 0.5 * float(np.sum(penal * b * b))
+                last_obj, last_b = prev[k]
+                if last_obj is not None and objective > last_obj + 1e-15 * max(1.0, abs(last_obj)):
+                    # Overshoot: go back halfway towards the last accepted point.
+                    beta[k] = 0.5 * (b + last_b)
+                    if np.max(np.abs(beta[k] - last_b)) < tol:
+                        beta[k] = last_b
+                        done.add(k)
+                    continue
+                grad = np.array([got["g"].get(i, 0.0) for i in range(m)]) / sw + penal * b
+                hess = np.array([got["h"].get(i, 0.0) for i in range(m * m)]).reshape(m, m) / sw + np.diag(penal)
+                try:
+                    delta = np.linalg.solve(hess, grad)
+                except np.linalg.LinAlgError:
+                    delta = np.linalg.lstsq(hess, grad, rcond=None)[0]
+                prev[k] = (objective, b)
+                step[k] = delta
+                beta[k] = b - delta
+                if np.max(np.abs(delta)) < tol * (1.0 + np.max(np.abs(b))):
+                    done.add(k)
+    finally:
+        wide.unpersist()
+    out = {}
+    for k in groups:
+        key = None if group_col is None else k
+        out[key] = LinearModel([float(v) for v in beta[k][:-1]], float(beta[k][-1]))
+    return out

@@ -12,7 +12,7 @@ Model: logistic regression with an L2 penalty of 1e-4.
 The sweep shares work across its 19 scenarios: the prepared sides, their encodings and the clean model are
 computed once; the nine test-only scenarios are scored in one plan with the clean encoders and model; the nine
 train-and-test scenarios refit only the corrupted column's encoder (grouped by scenario, one aggregation per
-chain step) and fit their models concurrently.
+chain step) and fit all their models in the same Newton passes.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from smudge.operators.corruptions import corrupt_scenarios, draw_corruption
 from smudge.operators.encoders import BlockSpec, FittedBlock, assemble, fit_blocks
 from smudge.operators.metrics import confusion_counts, group_error_rates
-from smudge.operators.models import LinearModel, fit_logistic, fit_many
+from smudge.operators.models import LinearModel, fit_logistic_l2_grouped
 from smudge.operators.sampling import select_exact
 from smudge.plans.scenarios import label_scenarios, scenario_features, score_scenarios
 from smudge.session import materialise, table_path
@@ -86,6 +86,11 @@ def income_features(prepared: DataFrame, blocks: dict) -> DataFrame:
     return prepared.select(KEY, "split", "label", "group_white", vec.alias("features"))
 
 
+def fit_income_model(train_feats: DataFrame) -> LinearModel:
+    """The L2 logistic regression of the income job on training feature rows."""
+    return fit_logistic_l2_grouped(train_feats, reg=L2_PENALTY)[None]
+
+
 @dataclass
 class IncomeRun:
     """Cached state shared by the baseline and every scenario."""
@@ -110,7 +115,7 @@ def start_income(census: DataFrame) -> IncomeRun:
     blocks = fit_income_encoders(prepared)
     feats = income_features(train, blocks).persist(StorageLevel.MEMORY_AND_DISK)
     n_train = feats.count()
-    model = fit_logistic(feats, reg=L2_PENALTY)
+    model = fit_income_model(feats)
     feats.unpersist()
     n_test = test.count()
     return IncomeRun(prepared, train, test, blocks, model, n_train, n_test)
@@ -151,7 +156,7 @@ def test_only_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFAULT_S
     return label_scenarios(m, scenarios).select("scenario", "feature", "corruption_fraction", *METRIC_COLUMNS)
 
 
-def train_and_test_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED, workers: int = 8) -> DataFrame:
+def train_and_test_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED) -> DataFrame:
     """Each scenario corrupts both sides independently, refits its column's encoder and the model."""
     _check_features(scenarios)
     train_var = corrupt_scenarios(run.train, KEY, "train", scenarios, CORRUPTION_KINDS, seed).persist(
@@ -167,13 +172,9 @@ def train_and_test_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFA
         blocks_by_scenario[i] = b
     vec = scenario_features(block_order(), blocks_by_scenario, "scenario")
     train_feats = train_var.select("scenario", "label", vec.alias("features"))
-    per_scenario = [
-        train_feats.where(F.col("scenario") == i).persist(StorageLevel.MEMORY_AND_DISK) for i in range(len(scenarios))
-    ]
-    jobs = [(lambda d=d: fit_logistic(d, reg=L2_PENALTY)) for d in per_scenario]
-    models = dict(enumerate(fit_many(jobs, workers)))
-    for d in per_scenario:
-        d.unpersist()
+    # One Newton solve for every scenario: each pass aggregates all scenarios' gradients and Hessians.
+    fitted = fit_logistic_l2_grouped(train_feats, reg=L2_PENALTY, group_col="scenario")
+    models = {i: fitted[str(i)] for i in range(len(scenarios))}
     train_var.unpersist()
     test_var = corrupted_test(run, scenarios, seed)
     preds = score(test_var, blocks_by_scenario, models, "scenario")
@@ -304,7 +305,7 @@ def income_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_income_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared, blocks = _prepared_with_blocks(spark, data_dir)
     feats = income_features(prepared.where(F.col("split") == "train"), blocks)
-    return fit_logistic(feats, reg=L2_PENALTY).table(spark)
+    return fit_income_model(feats).table(spark)
 
 
 def predict_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +314,7 @@ def predict_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     prepared, blocks = _prepared_with_blocks(spark, data_dir)
     feats = income_features(prepared, blocks)
-    weights = fit_logistic(feats.where(F.col("split") == "train"), reg=L2_PENALTY).table(spark)
+    weights = fit_income_model(feats.where(F.col("split") == "train")).table(spark)
     model = model_from_table(weights)
     return feats.select(KEY, model.predict(F.col("features")).alias("prediction"))
 
