@@ -45,15 +45,18 @@ class LinearModel:
         return F.when(self.margin(features) > 0, F.lit(1)).otherwise(F.lit(0))
 
     @staticmethod
-    def margin_with(features: Column, weights: Column, intercept: Column, width: int) -> Column:
-        checked = F.when(F.size(features) == F.lit(width), features).otherwise(
-            F.raise_error(F.lit(f"feature vector length differs from the {width} model weights"))
-        )
+    def margin_with(features: Column, weights: Column, intercept: Column, width) -> Column:
+        """``w.x + b``; ``width`` is the weight count, an int or (when models differ per row) a column."""
+        if isinstance(width, int):
+            expected, message = F.lit(width), f"feature vector length differs from the {width} model weights"
+        else:
+            expected, message = width, "feature vector length differs from the model weights"
+        checked = F.when(F.size(features) == expected, features).otherwise(F.raise_error(F.lit(message)))
         dot = F.aggregate(F.zip_with(checked, weights, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
         return dot + intercept
 
     @staticmethod
-    def predict_with(features: Column, weights: Column, intercept: Column, width: int) -> Column:
+    def predict_with(features: Column, weights: Column, intercept: Column, width) -> Column:
         m = LinearModel.margin_with(features, weights, intercept, width)
         return F.when(m > 0, F.lit(1)).otherwise(F.lit(0))
 
@@ -180,15 +183,16 @@ def fit_logistic_l2_grouped(
     if not stats:
         wide.unpersist()
         return {}
-    dim = max(int(r["d"] or 0) for r in stats)
+    # Groups may differ in width (each scenario refits its encoders), so every group keeps its own dimension.
+    dims = {r["_g"]: int(r["d"] or 0) for r in stats}
     n_rows = sum(int(r["n"]) for r in stats)
-    data = wide.coalesce(fit_partitions(n_rows, dim, wide.rdd.getNumPartitions()))
+    data = wide.coalesce(fit_partitions(n_rows, max(dims.values()), wide.rdd.getNumPartitions()))
     groups = [r["_g"] for r in stats]
-    beta = {k: np.zeros(dim + 1) for k in groups}
+    beta = {k: np.zeros(dims[k] + 1) for k in groups}
     prev = {k: (None, None) for k in groups}  # (objective, weights) of the last accepted point
     step = {k: None for k in groups}
     done = set()
-    penal = np.r_[np.ones(dim), 0.0] * reg
+    penals = {k: np.r_[np.ones(dims[k]), 0.0] * reg for k in groups}
     schema = "g string, kind string, idx int, value double"
     try:
         for _ in range(max_iter):
@@ -232,12 +236,13 @@ def fit_logistic_l2_grouped(
             parts: dict = {}
             for r in sums.collect():
                 parts.setdefault(r["g"], {}).setdefault(r["kind"], {})[r["idx"]] = r["value"]
-            m = dim + 1
             for k in todo:
                 got = parts.get(k)
                 if got is None:
                     done.add(k)
                     continue
+                m = dims[k] + 1
+                penal = penals[k]
                 sw = got["s"][0]
                 b = beta[k]
                 objective = got["l"][0] / sw + 0.5 * float(np.sum(penal * b * b))

@@ -56,7 +56,10 @@ def scenario_prediction(vec: Column, model_by_scenario: dict, scenario_col: str)
         wa = F.array(*[F.lit(float(x)) for x in m.weights])
         w = F.when(cond, wa) if w is None else w.when(cond, wa)
         b = F.when(cond, F.lit(float(m.intercept))) if b is None else b.when(cond, F.lit(float(m.intercept)))
-    return LinearModel.predict_with(vec, w, b, len(first.weights))
+    widths = {len(m.weights) for _, m in models}
+    # Scenarios that refit an encoder may change the vector width, so the check then follows the row's model.
+    width = widths.pop() if len(widths) == 1 else F.size(w)
+    return LinearModel.predict_with(vec, w, b, width)
 
 
 def score_scenarios(
