@@ -215,3 +215,22 @@ def test_newton_fit_reaches_the_optimum(spark):
     f_newton = log_loss_objective(x, y, np.array(newton.weights), newton.intercept, 1e-4, False)
     f_mllib = log_loss_objective(x, y, np.array(mllib.weights), mllib.intercept, 1e-4, False)
     assert f_newton <= f_mllib * (1 + 1e-6)
+
+
+def test_grouped_fit_handles_groups_of_different_widths(spark):
+    # Two groups whose feature vectors differ in length, as when a scenario's encoder sees other categories.
+    rnd = np.random.default_rng(1)
+    rows, data = [], {}
+    for g, d in (("narrow", 3), ("wide", 6)):
+        x = rnd.normal(size=(300, d))
+        y = (x[:, 0] - x[:, 1] + rnd.normal(size=300) > 0).astype(float)
+        data[g] = (x, y)
+        rows += [(g, list(map(float, a)), float(b)) for a, b in zip(x, y)]
+    df = spark.createDataFrame(rows, "g string, features array<double>, label double")
+    fitted = fit_logistic_l2_grouped(df, reg=1e-4, group_col="g")
+    for g, (x, y) in data.items():
+        assert len(fitted[g].weights) == x.shape[1]
+        alone = fit_logistic_l2_grouped(df.where(F.col("g") == g), reg=1e-4)[None]
+        f_group = log_loss_objective(x, y, np.array(fitted[g].weights), fitted[g].intercept, 1e-4, False)
+        f_alone = log_loss_objective(x, y, np.array(alone.weights), alone.intercept, 1e-4, False)
+        assert f_group == pytest.approx(f_alone, rel=1e-9)
