@@ -95,11 +95,15 @@ def pair_distances(
     label: str = "label",
     top: int | None = None,
     block_rows: int = BLOCK_ROWS,
+    n_train: int | None = None,
+    n_test: int | None = None,
 ) -> DataFrame:
     """Squared distances between test and training rows: every pair, or the ``top`` nearest per test row and
-    training block. Columns: ``test_id, test_label, train_id, train_label, sq_distance``."""
-    n_train = train.count()
-    n_test = test.count()
+    training block. Columns: ``test_id, test_label, train_id, train_label, sq_distance``.
+
+    The row counts size the blocks; callers that know them pass them to save two counting jobs."""
+    n_train = train.count() if n_train is None else n_train
+    n_test = test.count() if n_test is None else n_test
     bt = max(1, math.ceil(n_train / block_rows))
     bs = max(1, math.ceil(n_test / block_rows))
     tr = train.select(
