@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from smudge.functions.scalar import normalise_pixels, reshape_image
 from smudge.operators.corruptions import swap_labels
 from smudge.operators.ids import dense_ids
-from smudge.operators.joins import apply_corrections, difference, toggle_labels
+from smudge.operators.joins import apply_corrections, difference, join_dimension, toggle_labels
 from smudge.operators.models import fit_logistic
 from smudge.operators.sampling import select_exact
 from smudge.operators.valuation import knn_shapley, nearest_neighbours
@@ -49,8 +49,8 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepared_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid distinct Sneaker and Ankle boot images: ``image_id, pixels, category_id, label``."""
     cats = read_image_categories(spark, data_dir).where(F.col("category_name").isin(NEGATIVE_CLASS, POSITIVE_CLASS))
-    # The category list is a fixed handful of rows, so it is broadcast.
-    joined = decoded(spark, data_dir).join(F.broadcast(cats), "category_id", "inner")
+    # The category list is a handful of rows; it is broadcast once its size is checked.
+    joined = join_dimension(decoded(spark, data_dir), cats, "category_id", "inner")
     return joined.select(
         "image_id", "pixels", "category_id", (F.col("category_name") == F.lit(POSITIVE_CLASS)).cast("int").alias("label")
     )

@@ -93,7 +93,7 @@ def review_base(
     )
     cats = read_categories(spark, data_dir).where(F.col("category") == F.lit(category))
     products = read_products(spark, data_dir)
-    in_category = products.join(F.broadcast(cats), products["category_id"] == cats["id"], "inner").select(
+    in_category = join_dimension(products, cats, products["category_id"] == cats["id"], "inner").select(
         "product_id", "product_title", "category_id"
     )
     with_product = join_dimension(kept, in_category, "product_id")

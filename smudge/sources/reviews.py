@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from smudge.operators.joins import join_dimension
 from smudge.session import table_path
 
 REVIEW_SCHEMA = StructType(
@@ -100,7 +101,7 @@ def clean_ratings(ratings: DataFrame, reviews: DataFrame) -> tuple[DataFrame, Da
 def catalog_with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product with its category name; NULL name (and ``known_category`` false) when missing or unknown."""
     cats = categories.select(F.col("id").alias("_cid"), "category")
-    joined = products.join(F.broadcast(cats), products["category_id"] == cats["_cid"], "left")
+    joined = join_dimension(products, cats, products["category_id"] == cats["_cid"], "left")
     return joined.select(
         "product_id", "product_title", "category_id", "category", F.col("category").isNotNull().alias("known_category")
     )
