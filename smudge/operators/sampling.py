@@ -61,8 +61,19 @@ def _group_key(row, group_cols) -> tuple:
     return tuple(row[g] for g in group_cols)
 
 
-def find_cutoffs(df: DataFrame, key: str, hash_col: str, group_cols: Sequence[str], k_by_group) -> dict:
-    """Cut-off ``(hash, key)`` of the k-th row per group, for ``k_by_group: {group tuple: k}`` with k >= 1."""
+def top_bucket_counts(df: DataFrame, hash_col: str, group_cols: Sequence[str]) -> list:
+    """Rows per group and bucket of the top ``BUCKET_BITS`` hash bits (the first counting pass, all groups)."""
+    group_cols = list(group_cols)
+    bucket = F.shiftright(F.col(hash_col), HASH_BITS - BUCKET_BITS).bitwiseAND((1 << BUCKET_BITS) - 1)
+    return df.groupBy(*group_cols, bucket.alias("_b")).count().collect()
+
+
+def find_cutoffs(df: DataFrame, key: str, hash_col: str, group_cols: Sequence[str], k_by_group,
+                 first_counts: list | None = None) -> dict:
+    """Cut-off ``(hash, key)`` of the k-th row per group, for ``k_by_group: {group tuple: k}`` with k >= 1.
+
+    ``first_counts`` may hold the result of ``top_bucket_counts`` on the same rows, which saves the first pass.
+    """
     group_cols = list(group_cols)
     todo = {g: k for g, k in k_by_group.items() if k >= 1}
     # state per group: (known prefix of the hash, bits fixed so far, rows still needed inside the prefix)
@@ -78,12 +89,15 @@ def find_cutoffs(df: DataFrame, key: str, hash_col: str, group_cols: Sequence[st
         sub = F.shiftright(F.col(hash_col), max(shift, 0)) if shift > 0 else F.col(hash_col)
         prefix_col = F.shiftright(F.col(hash_col), HASH_BITS - d) if d > 0 else F.lit(0).cast("bigint")
         cond = _group_filter(group_cols, {g: s[0] for g, s in same_depth.items()}, prefix_col)
-        counts = (
-            narrow.where(cond)
-            .groupBy(*group_cols, (sub.bitwiseAND((1 << min(BUCKET_BITS, HASH_BITS - d)) - 1)).alias("_b"))
-            .count()
-            .collect()
-        )
+        if d == 0 and first_counts is not None:
+            counts = first_counts
+        else:
+            counts = (
+                narrow.where(cond)
+                .groupBy(*group_cols, (sub.bitwiseAND((1 << min(BUCKET_BITS, HASH_BITS - d)) - 1)).alias("_b"))
+                .count()
+                .collect()
+            )
         per_group: dict = {}
         for r in counts:
             per_group.setdefault(_group_key(r, group_cols), []).append((r["_b"], r["count"]))
@@ -223,7 +237,12 @@ def select_exact(
     group_cols = list(group_cols)
     h = "_h"
     hdf = hashed(df, key, seed, salt, h)
-    sizes = group_sizes(hdf, group_cols)
+    # One pass gives both the group sizes (which fix k) and the first level of the hash histogram.
+    first = top_bucket_counts(hdf, h, group_cols)
+    sizes: dict = {} if group_cols else {(): 0}
+    for r in first:
+        g = _group_key(r, group_cols)
+        sizes[g] = sizes.get(g, 0) + r["count"]
     k_by_group = {}
     for g, n in sizes.items():
         if k is not None:
@@ -232,6 +251,6 @@ def select_exact(
         else:
             f = fraction[g] if isinstance(fraction, dict) else fraction
             k_by_group[g] = selection_count(n, f, mode)
-    cutoffs = find_cutoffs(hdf, key, h, group_cols, k_by_group)
+    cutoffs = find_cutoffs(hdf, key, h, group_cols, k_by_group, first_counts=first)
     res = selected_flag(hdf, key, h, group_cols, cutoffs, out)
     return res if keep_hash else res.drop(h)
