@@ -42,6 +42,9 @@ class BlockSpec:
 class FittedBlock:
     column: str
     steps: list = field(default_factory=list)  # (kind, params) pairs
+    # The block's expression over its own column, built once per fitted state (wide one-hot blocks take many
+    # driver calls to build, and every scenario plan reuses the same fitted blocks).
+    _built: tuple | None = field(default=None, repr=False, compare=False)
 
     @property
     def width(self) -> int:
@@ -54,7 +57,14 @@ class FittedBlock:
 
     def expression(self, source: Column | None = None) -> Column:
         """The block as an ``array<double>`` column."""
-        cur = F.col(self.column) if source is None else source
+        if source is None:
+            if self._built is None or self._built[0] != len(self.steps):
+                self._built = (len(self.steps), self._expression(F.col(self.column)))
+            return self._built[1]
+        return self._expression(source)
+
+    def _expression(self, source: Column) -> Column:
+        cur = source
         for kind, params in self.steps:
             cur = apply_step(kind, params, cur)
         if not self.steps or self.steps[-1][0] not in ("onehot", "array"):
