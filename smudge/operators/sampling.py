@@ -207,14 +207,6 @@ def selected_flag(
     return joined.withColumn(out, flag).drop("_ch", "_ck")
 
 
-def group_sizes(df: DataFrame, group_cols: Sequence[str]) -> dict:
-    """Row count per group (a small aggregate: one row per group)."""
-    group_cols = list(group_cols)
-    if not group_cols:
-        return {(): df.count()}
-    return {_group_key(r, group_cols): r["count"] for r in df.groupBy(*group_cols).count().collect()}
-
-
 def select_exact(
     df: DataFrame,
     key: str,
