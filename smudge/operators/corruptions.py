@@ -40,18 +40,15 @@ def scale_factor(seed, side: str, column: str) -> int:
     return SCALE_FACTORS[seeded_hash_value(seed, f"{side}|{column}|factor", "") % len(SCALE_FACTORS)]
 
 
-def permutation_pairs(df: DataFrame, column: str, seed, side: str) -> list:
+def draw_permutation(df: DataFrame, column: str, seed, side: str) -> list | DataFrame:
     """A seeded bijection over the distinct non-NULL values of ``column`` on this side.
 
     Values sorted by value are paired with values sorted by their seeded hash (ties by value); a value may map
-    to itself. Returns ``[(value, image), ...]``.
+    to itself. Returns ``[(value, image), ...]``, or a table of these pairs for more than ``PERMUTATION_INLINE`` values.
     """
     distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
-    n = distinct.count()
-    if n > PERMUTATION_INLINE:
-        raise ValueError(
-            f"{column} has {n} distinct values; use permutation_table for a distributed permutation"
-        )
+    if distinct.count() > PERMUTATION_INLINE:
+        return permutation_table(df, column, seed, side)
     values = sorted(r[0] for r in distinct.collect())
     salt = f"{side}|{column}|permutation"
     by_hash = sorted(values, key=lambda v: (seeded_hash_value(seed, salt, v), v))
@@ -83,7 +80,7 @@ class Corruption:
 
     column: str
     kind: str
-    param: object = None  # factor for 'scale', [(value, image)] for 'shift'
+    param: object = None  # factor for 'scale'; for 'shift' [(value, image)] or a table of them
 
     def apply(self, c: Column) -> Column:
         if self.kind == "scale":
@@ -104,7 +101,7 @@ def draw_corruption(df: DataFrame, column: str, kind: str, seed, side: str) -> C
     if kind == "scale":
         return Corruption(column, kind, scale_factor(seed, side, column))
     if kind == "shift":
-        return Corruption(column, kind, permutation_pairs(df, column, seed, side))
+        return Corruption(column, kind, draw_permutation(df, column, seed, side))
     return Corruption(column, kind)
 
 
@@ -150,11 +147,15 @@ def corrupt_scenarios(
         corr = corruptions[column]
         hit = F.col(scenario_col).isin(ids) & F.col("corrupted")
         base = F.col(column).cast("double") if corr.kind == "scale" else F.col(column)
-        if corr.kind == "missing":
+        if isinstance(corr.param, DataFrame):
+            images = corr.param.select(F.col("value").alias("_value"), F.col("image").alias("_image"))
+            out = out.join(images, F.col(column) == F.col("_value"), "left").drop("_value")
+            new = F.col("_image")
+        elif corr.kind == "missing":
             new = F.lit(None).cast(side_df.schema[column].dataType)
         else:
             new = corr.apply(F.col(column))
-        out = out.withColumn(column, F.when(hit, new).otherwise(base))
+        out = out.withColumn(column, F.when(hit, new).otherwise(base)).drop("_image")
     return out
 
 

@@ -1,27 +1,41 @@
 """Joins: size-checked dimension joins, label patches, id-set differences and tagged outer joins.
 
 Fact tables here have hot keys (one product may hold a tenth of all reviews), so a dimension is broadcast
-whenever its measured row count is under a bound; above the bound the join is a shuffle join and adaptive
+whenever its measured size is under a bound; above the bound the join is a shuffle join and adaptive
 execution splits skewed partitions. Nothing is broadcast on an unchecked size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-# Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension, in bytes of its values, that is broadcast to every executor.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted without reading past the bound)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _value_bytes(df: DataFrame, name: str) -> Column:
+    """Bytes of one value: 16 for fixed-size types, more for texts, 8 per element of arrays, all of nested ones."""
+    kind, c = df.schema[name].dataType, F.col(f"`{name}`")
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0)) + 16
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.coalesce(F.size(c), F.lit(0)) * 8 + 16
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        return F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0)) + 16
+    return F.lit(16)
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when the values of ``df`` take at most ``max_bytes`` (summed by all tasks)."""
+    total = df.agg(F.sum(sum((_value_bytes(df, c) for c in df.columns), F.lit(0)).cast("long"))).first()[0]
+    return (total or 0) <= max_bytes
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join a dimension to a fact table, broadcasting the dimension only when its size is proven small."""
-    if fits_broadcast(dim, max_rows):
+    if fits_broadcast(dim, max_bytes):
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim, on, how)
 

@@ -8,6 +8,7 @@ one plan with no model object on the executors.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,6 +28,10 @@ FIT_PARTITION_BYTES = 64 << 20
 WEIGHT_SCHEMA = StructType([StructField("position", IntegerType(), False), StructField("weight", DoubleType(), False)])
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit used up its passes before its weights settled."""
+
+
 @dataclass
 class LinearModel:
     weights: list
@@ -267,6 +272,10 @@ def fit_logistic_l2_grouped(
                     done.add(k)
     finally:
         wide.unpersist()
+    if open_ := [k for k in groups if k not in done]:
+        # The last step may not have been tried; the last point that lowered the objective is known to be good.
+        beta.update({k: prev[k][1] for k in open_ if prev[k][1] is not None})
+        warnings.warn(f"{len(open_)} of {len(groups)} fits have not converged after {max_iter} passes", ConvergenceWarning, stacklevel=2)
     out = {}
     for k in groups:
         key = None if group_col is None else k

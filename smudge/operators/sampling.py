@@ -199,7 +199,9 @@ def selected_flag(
         + [StructField("_ch", df.schema[hash_col].dataType), StructField("_ck", df.schema[key].dataType)]
     )
     cut = spark.createDataFrame(rows, schema)
-    joined = df.join(F.broadcast(cut), on=group_cols, how="left")
+    cut = cut.withColumnsRenamed({g: f"_of_{g}" for g in group_cols})
+    same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group_cols]
+    joined = df.join(F.broadcast(cut), on=same, how="left").drop(*(f"_of_{g}" for g in group_cols))
     flag = F.coalesce(
         (F.col(hash_col) < F.col("_ch")) | ((F.col(hash_col) == F.col("_ch")) & (F.col(key) <= F.col("_ck"))),
         F.lit(False),

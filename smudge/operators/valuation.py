@@ -14,7 +14,9 @@ lower id is nearer) and let ``m_i`` be 1 when the row at rank i has the test row
 
     s_i = m_i / max(K, i) - sum over r > max(i, K) of m_r / (r (r - 1))
 
-so one ordered window per test row (running and total sums of ``m_r / (r (r - 1))``) gives every s_i. The value
+With fewer rows than K, s_N is not m_N / K, which adds m_N (1 / N - 1 / K) to every term.
+
+So one ordered window per test row (running and total sums of ``m_r / (r (r - 1))``) gives every s_i. The value
 of a training row is the mean of its s over the test rows. The truncated variant keeps ranks up to T only
 (terms beyond T are dropped), which moves each value by at most 1/T and bounds every window by T rows per
 training block.
@@ -143,7 +145,9 @@ def shapley_from_ranked(ranked: DataFrame, k: int) -> DataFrame:
     head_k = F.sum(F.when(F.col("rank") <= k, F.col("_t")).otherwise(F.lit(0.0))).over(whole)
     running = F.sum("_t").over(upto)
     suffix = F.when(F.col("rank") >= k, total - running).otherwise(total - head_k)
-    s = F.col("_m") / F.greatest(F.lit(float(k)), r) - suffix
+    n = F.count(F.lit(1)).over(whole)
+    few = F.when(n < k, F.last("_m").over(whole) * (1.0 / n - 1.0 / k)).otherwise(F.lit(0.0))
+    s = F.col("_m") / F.greatest(F.lit(float(k)), r) - suffix + few
     return staged.withColumn("s", s).drop("_m", "_t")
 
 

@@ -168,13 +168,18 @@ def image_label_corruption_job(spark: SparkSession, data_dir: str, fraction: flo
 
 def image_train_label_corruption_job(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION,
                                      seed=CORRUPTION_SEED) -> DataFrame:
-    """Split every distinct row 80/20, then swap 7 and 9 on round-half-even(m f) of the m training rows of 7 or 9."""
+    """Split every distinct row 80/20, then swap 7 and 9 on round-half-even(m f) of the m training rows of 7 or 9.
+
+    Writes the corrupted training table and the clean test table, both with their images, and the flipped ids.
+    """
     rows = with_split(distinct_images(read_images(spark, data_dir)), seed, salt="split")
     out = swap_labels(rows, "image_id", "category_id", (NEGATIVE_ID, POSITIVE_ID), fraction, seed,
                       salt="train-label-swap", eligible=F.col("split") == "train")
-    table = materialise(out.select("image_id", "split", "category_id", "is_corrupted"), "images-train-corrupted")
+    table = materialise(out.select("image_id", "image", "split", "category_id", "is_corrupted"), "images-split")
+    for split in ("train", "test"):
+        materialise(table.where(F.col("split") == split).select("image_id", "image", "category_id"), f"images-{split}")
     materialise(table.where("is_corrupted").select("image_id"), "corrupted-train-ids")
-    return table
+    return table.drop("image")
 
 
 def _binary_images(spark, data_dir):

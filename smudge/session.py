@@ -53,3 +53,22 @@ def table_path(sf_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the store that it names; a store that can't be reached is an error."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def finished_parts(spark: SparkSession, path: str, name: str) -> dict[int, str]:
+    """The subfolders ``name=<number>`` of ``path`` whose write was completed, by number; none without the folder."""
+    if not folder_exists(spark, path):
+        return {}
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = {}
+    for entry in p.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(p):
+        part = entry.getPath().getName()
+        if part.startswith(f"{name}=") and folder_exists(spark, f"{path}/{part}/_SUCCESS"):
+            found[int(part.split("=")[1])] = f"{path}/{part}"
+    return dict(sorted(found.items()))

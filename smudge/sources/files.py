@@ -84,7 +84,8 @@ def census_from_text(spark: SparkSession, train_path: str, test_path: str, skip_
     train = read_delimited(spark, train_path, answers, missing=None).withColumn("_split", F.lit("train"))
     test = read_delimited(spark, test_path, answers, missing=None, skip_first_line=skip_first_line_of_test)
     both = train.unionByName(test.withColumn("_split", F.lit("test")))
-    both = both.where(F.col("income_per_year").isNotNull())
+    # Rows without an income stay, with an unknown label; only lines without any answer are dropped.
+    both = both.where(F.coalesce(*[F.col(f.name).cast("string") for f in answers.fields]).isNotNull())
     order = ["_split"] + [f.name for f in answers.fields]
     keyed = dense_ids(both, order, out="record_id")
     parts = []

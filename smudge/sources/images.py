@@ -23,7 +23,7 @@ WIDTH = 28
 PIXELS = HEIGHT * WIDTH
 SEPARATOR = ":"
 # A pixel token: one to three decimal digits (its value is checked against 255 separately).
-PIXEL_TOKEN = r"^[0-9]{1,3}$"
+PIXEL_TOKEN = r"\A[0-9]{1,3}\z"
 
 
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smudge.session import finished_parts
 from smudge.sources.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, latest_reviews
 
 
@@ -41,35 +42,24 @@ class CurrentReviewTable:
     def checkpoint_path(self) -> str:
         return f"{self.path}/_checkpoint"
 
-    def _read(self, spark: SparkSession, path: str, part: str) -> DataFrame | None:
-        try:
-            return spark.read.schema(REVIEW_SCHEMA).parquet(path).select(*REVIEW_COLUMNS, F.col(part).cast("long"))
-        except Exception:
-            return None
-
-    def _latest_snapshot(self, spark: SparkSession):
-        snaps = self._read(spark, self.snapshots_path, "upto")
-        if snaps is None:
-            return None, -1
-        upto = snaps.agg(F.max("upto")).first()[0]
-        if upto is None:
+    def _latest_snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        """The newest complete snapshot and its last batch; one that a stop left half written doesn't count."""
+        done = finished_parts(spark, self.snapshots_path, "upto")
+        if not done:
             return None, -1
-        return snaps.where(F.col("upto") == upto).select(*REVIEW_COLUMNS), int(upto)
+        upto = max(done)
+        return spark.read.schema(REVIEW_SCHEMA).parquet(done[upto]).select(*REVIEW_COLUMNS), upto
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: one row per review_id, its most recent load."""
+        """The current table: one row per review_id, its most recent load.
+
+        Only a missing folder counts as empty; any other read error is raised.
+        """
         snapshot, upto = self._latest_snapshot(spark)
-        changes = self._read(spark, self.changes_path, "batch")
-        parts = []
-        if snapshot is not None:
-            parts.append(snapshot)
-        if changes is not None:
-            parts.append(changes.where(F.col("batch") > upto).select(*REVIEW_COLUMNS))
-        if not parts:
-            return spark.createDataFrame([], REVIEW_SCHEMA)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        newer = [path for batch, path in finished_parts(spark, self.changes_path, "batch").items() if batch > upto]
+        rows = snapshot if snapshot is not None else spark.createDataFrame([], REVIEW_SCHEMA).select(*REVIEW_COLUMNS)
+        if newer:
+            rows = rows.unionByName(spark.read.schema(REVIEW_SCHEMA).parquet(*newer).select(*REVIEW_COLUMNS))
         return latest_reviews(rows, with_versions=False).select(*REVIEW_COLUMNS)
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,17 +69,11 @@ class CurrentReviewTable:
 
     def compact(self, spark: SparkSession) -> None:
         """Fold every change folder written so far into a new snapshot (older files are left in place)."""
-        changes = self._read(spark, self.changes_path, "batch")
-        if changes is None:
-            return
-        upto = changes.agg(F.max("batch")).first()[0]
-        if upto is None:
-            return
-        snapshot, held = self._latest_snapshot(spark)
-        if upto <= held:
+        upto = max(finished_parts(spark, self.changes_path, "batch"), default=-1)
+        if upto <= self._latest_snapshot(spark)[1]:
             return
         current = self.read(spark)
-        current.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={int(upto)}")
+        current.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={upto}")
 
 
 def start(

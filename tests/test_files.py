@@ -53,6 +53,13 @@ def test_census_from_text(spark, tmp_path):
     assert again == {(r.record_id, r.age, r.split) for r in rows}
 
 
+def test_survey_rows_without_an_income_are_kept(spark, tmp_path):
+    train, test = str(tmp_path / "a"), str(tmp_path / "b")
+    _write(train, [TRAIN_LINES[0], TRAIN_LINES[0].rpartition(", ")[0]])  # the second line deliberately lacks its income
+    _write(test, TEST_LINES)
+    assert sorted(str(r.income_label) for r in census_from_text(spark, train, test).where("split = 'train'").collect()) == ["0", "None"]
+
+
 def test_indexed_gzip_csv_with_quoted_text(spark, tmp_path):
     path = str(tmp_path / "reviews.csv.gz")
     # Made-up review rows; the first header field is empty because it names the index.
