@@ -9,9 +9,10 @@ Features, fitted on training rows only: standardised star rating; one-hot vine,
 category_id; the product title, headline and body joined by spaces as signed hashed word 1-3-grams in 100
 buckets, L2-normalised. Model: L1 logistic regression with class-balanced row weights.
 
-Plan shape: the crawl is reduced to one row per review in one keyed aggregation; the category filter reaches
-the reviews through the (small, size-checked) product dimension before the ratings join; the ratings join is
-keyed like the reduction, so only the ratings side moves. Corruptions happen after the split and before the
+Plan shape: each review's last load time comes from two columns of the crawl; only rows that pass the marketplace,
+purchase and date filters move with their text; the category filter reaches the reviews through the (small,
+size-checked) product dimension before the ratings join; the ratings join is keyed like the reduction, so only the
+ratings side moves. Corruptions happen after the split and before the
 text is joined, so broken headlines change the hashed text.
 """
 
@@ -38,6 +39,7 @@ from smudge.sources.reviews import (
     clean_ratings,
     distinct_ratings,
     latest_reviews,
+    latest_where,
     read_categories,
     read_products,
     read_ratings,
@@ -85,11 +87,11 @@ def review_base(
     split_date: str = SPLIT_DATE,
 ) -> DataFrame:
     """Prepared reviews with their raw text parts (before text is joined): ``BASE_COLUMNS``."""
-    reviews = current_reviews(spark, data_dir)
-    kept = reviews.where(
+    kept = latest_where(
+        read_reviews(spark, data_dir),
         (F.col("marketplace") == F.lit(MARKETPLACE))
         & (F.col("verified_purchase") == F.lit(VERIFIED))
-        & (F.col("review_date") >= F.lit(start_date).cast("date"))
+        & (F.col("review_date") >= F.lit(start_date).cast("date")),
     )
     cats = read_categories(spark, data_dir).where(F.col("category") == F.lit(category))
     products = read_products(spark, data_dir)
@@ -163,8 +165,7 @@ def fit_review_model(train_feats: DataFrame) -> LinearModel:
 
 
 def review_features(df: DataFrame, blocks: dict) -> DataFrame:
-    vec = score_vector(blocks)
-    return with_text_vector(df).select(KEY, "split", "label", vec.alias("features"))
+    return df.select(KEY, "split", "label", score_vector(blocks).alias("features"))
 
 
 def score_vector(blocks: dict):
@@ -174,10 +175,11 @@ def score_vector(blocks: dict):
 
 
 def start_review(spark: SparkSession, data_dir: str) -> ReviewRun:
-    base = model_rows(review_base(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The clean text is hashed once here; scenarios hash only what they change.
+    base = with_text_vector(model_rows(review_base(spark, data_dir))).drop("text").persist(StorageLevel.MEMORY_AND_DISK)
     train = base.where(F.col("split") == "train")
     test = base.where(F.col("split") == "test")
-    blocks = fit_blocks(with_text_vector(train), block_specs())
+    blocks = fit_blocks(train, block_specs())
     feats = review_features(train, blocks).persist(StorageLevel.MEMORY_AND_DISK)
     n_train = feats.count()
     model = fit_review_model(feats)
@@ -187,7 +189,7 @@ def start_review(spark: SparkSession, data_dir: str) -> ReviewRun:
 
 
 def score(df: DataFrame, blocks_by_scenario, model_by_scenario, scenario_col: str | None = None) -> DataFrame:
-    return score_scenarios(with_text_vector(df), block_order(), blocks_by_scenario, model_by_scenario, scenario_col)
+    return score_scenarios(df, block_order(), blocks_by_scenario, model_by_scenario, scenario_col)
 
 
 def baseline_metrics(run: ReviewRun) -> DataFrame:
@@ -212,8 +214,24 @@ def corrupted_side(df: DataFrame, side: str, scenarios: Sequence[tuple], seed) -
     return corrupt_scenarios(df, KEY, side, scenarios, CORRUPTION_KINDS, seed)
 
 
-def test_only_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED) -> DataFrame:
-    variants = corrupted_side(run.test, "test", scenarios, seed)
+def corrupted_inputs(df: DataFrame, side: str, scenarios: Sequence[tuple], seed) -> DataFrame:
+    """The model's input columns of one side, once per scenario. Only changed texts are hashed again.
+
+    ``df`` holds the clean ``text_vector``, which rows with unchanged text keep.
+    """
+    on_text = [i for i, (column, _) in enumerate(scenarios) if column in TEXT_PARTS]
+    changed = F.col("corrupted") & F.col("scenario").isin(on_text)
+    text = F.when(changed, concat_text(*[F.col(c) for c in TEXT_PARTS]))
+    rows = corrupted_side(df, side, scenarios, seed).withColumn("_text", text)
+    rows = hashed_ngram_vector(rows, "_text", "_changed_vector", buckets=TEXT_BUCKETS)
+    vector = F.when(changed, F.col("_changed_vector")).otherwise(F.col("text_vector"))
+    return rows.withColumn("text_vector", vector).select("scenario", "label", *block_order())
+
+
+def test_only_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED,
+                      variants: DataFrame | None = None) -> DataFrame:
+    """Score the clean model on each scenario's test side; ``variants`` has these sides if they exist already."""
+    variants = variants or corrupted_inputs(run.test, "test", scenarios, seed)
     blocks = {i: run.blocks for i in range(len(scenarios))}
     models = {i: run.model for i in range(len(scenarios))}
     m = review_scores(score(variants, blocks, models, "scenario"), ["scenario"])
@@ -222,11 +240,13 @@ def test_only_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_S
     )
 
 
-def train_and_test_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED, workers: int = 8) -> DataFrame:
-    """Corrupt both sides per scenario, refit the affected block (text for text columns) and the model."""
-    train_var = with_text_vector(corrupted_side(run.train, "train", scenarios, seed)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+def train_and_test_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED, workers: int = 8,
+                           variants: DataFrame | None = None) -> DataFrame:
+    """Corrupt both sides per scenario, refit the affected block (text for text columns) and the model.
+
+    ``variants`` has the scenarios' test sides if they exist already.
+    """
+    train_var = corrupted_inputs(run.train, "train", scenarios, seed).persist(StorageLevel.MEMORY_AND_DISK)
     block_of = {c: ("text_vector" if c in TEXT_PARTS else c) for c, _ in scenarios}
     specs = [s for s in block_specs() if s.column in set(block_of.values())]
     refit = fit_blocks(train_var, specs, group_col="scenario") if specs else {}
@@ -244,8 +264,8 @@ def train_and_test_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFA
     for d in per_scenario:
         d.unpersist()
     train_var.unpersist()
-    test_var = corrupted_side(run.test, "test", scenarios, seed)
-    m = review_scores(score(test_var, blocks_by_scenario, models, "scenario"), ["scenario"])
+    variants = variants or corrupted_inputs(run.test, "test", scenarios, seed)
+    m = review_scores(score(variants, blocks_by_scenario, models, "scenario"), ["scenario"])
     return label_scenarios(m, scenarios, name_col="column_name").select(
         "scenario", "column_name", "corruption_fraction", *METRIC_COLUMNS
     )
@@ -261,6 +281,7 @@ def review_sweep(spark: SparkSession, data_dir: str, seed=DEFAULT_SEED, features
     scenarios = sweep_scenarios(features, fractions)
     check_columns(scenarios)
     run = start_review(spark, data_dir)
+    variants = corrupted_inputs(run.test, "test", scenarios, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         base = baseline_metrics(run).select(
             F.lit(False).alias("test_corruption"),
@@ -271,10 +292,10 @@ def review_sweep(spark: SparkSession, data_dir: str, seed=DEFAULT_SEED, features
             *METRIC_COLUMNS,
         )
         rest = ["scenario", "corruption_fraction", F.col("column_name").alias("feature"), *METRIC_COLUMNS]
-        t_only = test_only_metrics(run, scenarios, seed).select(
+        t_only = test_only_metrics(run, scenarios, seed, variants).select(
             F.lit(True).alias("test_corruption"), F.lit(False).alias("train_corruption"), *rest
         )
-        both = train_and_test_metrics(run, scenarios, seed).select(
+        both = train_and_test_metrics(run, scenarios, seed, variants=variants).select(
             F.lit(True).alias("test_corruption"), F.lit(True).alias("train_corruption"), *rest
         )
         report = (
@@ -285,6 +306,7 @@ def review_sweep(spark: SparkSession, data_dir: str, seed=DEFAULT_SEED, features
         out = materialise(report.coalesce(1), "review-sweep")
         return out.orderBy("_o", "scenario").drop("_o", "scenario")
     finally:
+        variants.unpersist()
         run.release()
 
 
@@ -347,9 +369,11 @@ def hash_ngrams_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = model_rows(review_base(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    blocks = fit_blocks(with_text_vector(base.where(F.col("split") == "train")), block_specs())
-    return materialise(review_features(base, blocks), "review-features")
+    base = with_text_vector(model_rows(review_base(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = fit_blocks(base.where(F.col("split") == "train"), block_specs())
+    features = materialise(review_features(base, blocks), "review-features")
+    base.unpersist()
+    return features
 
 
 def fit_review_logistic_balanced_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,9 +396,8 @@ def _scenario_predictions(spark, data_dir):
     """Predictions of the clean model on the clean test side and on each sweep scenario, named as text."""
     run = start_review(spark, data_dir)
     scenarios = sweep_scenarios()
-    variants = corrupted_side(run.test, "test", scenarios, DEFAULT_SEED)
-    clean = run.test.withColumn("scenario", F.lit(-1)).withColumn("corrupted", F.lit(False))
-    both = clean.unionByName(variants, allowMissingColumns=True)
+    variants = corrupted_inputs(run.test, "test", scenarios, DEFAULT_SEED)
+    both = run.test.withColumn("scenario", F.lit(-1)).select(variants.columns).unionByName(variants)
     blocks = {i: run.blocks for i in range(-1, len(scenarios))}
     models = {i: run.model for i in range(-1, len(scenarios))}
     preds = score(both, blocks, models, "scenario")

@@ -8,7 +8,7 @@ loaded many times never concentrates on one task beyond its own rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -84,6 +84,18 @@ def latest_reviews(raw: DataFrame, with_versions: bool = True) -> DataFrame:
     return out
 
 
+def latest_where(raw: DataFrame, condition: Column) -> DataFrame:
+    """The most recent load of every review, of those reviews whose most recent load meets ``condition``.
+
+    The last load times come from two narrow columns, and the condition reaches the scan, so only rows that meet it
+    carry their text through the shuffle. Rows with equal ids and load times are copies.
+    """
+    last = raw.groupBy(F.col("review_id").alias("_id")).agg(F.max("loaded_at").alias("_last"))
+    # An inequality, as an equality would become a second join key and cost another shuffle.
+    newest = (F.col("review_id") == F.col("_id")) & (F.col("loaded_at") >= F.col("_last"))
+    return raw.where(condition).join(last, newest).drop("_id", "_last").dropDuplicates(["review_id"])
+
+
 def distinct_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings with exact repeats collapsed (rows with equal review_id are equal)."""
     return ratings.dropDuplicates(["review_id"])

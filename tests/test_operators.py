@@ -25,6 +25,7 @@ from smudge.operators.models import fit_logistic, fit_logistic_l2_grouped, log_l
 from smudge.operators.sampling import select_exact, selection_count
 from smudge.operators.valuation import knn_shapley, nearest_neighbours
 from smudge.functions.text import hashed_ngram_vector
+from smudge.sources.reviews import latest_where
 
 
 def py_hash(seed, salt, key):
@@ -234,3 +235,11 @@ def test_grouped_fit_handles_groups_of_different_widths(spark):
         f_group = log_loss_objective(x, y, np.array(fitted[g].weights), fitted[g].intercept, 1e-4, False)
         f_alone = log_loss_objective(x, y, np.array(alone.weights), alone.intercept, 1e-4, False)
         assert f_group == pytest.approx(f_alone, rel=1e-9)
+
+
+def test_condition_holds_for_the_last_load_only(spark):
+    # "a" met the condition before its last edit, "b" only since then, and "c" was loaded twice at the same time.
+    rows = [("a", "Y", 1), ("a", "N", 2), ("b", "N", 1), ("b", "Y", 3), ("c", "Y", 2), ("c", "Y", 2), (None, "Y", 1)]
+    raw = spark.createDataFrame(rows, "review_id string, verified string, loaded_at int")
+    got = latest_where(raw, F.col("verified") == "Y").collect()
+    assert sorted((r.review_id, r.loaded_at) for r in got) == [("b", 3), ("c", 2)]
