@@ -93,14 +93,41 @@ def with_features(docs: DataFrame, lexicons: dict[int, dict[str, float]], part:
     return chosen.mapInArrow(measure, f"{kinds}, " + ", ".join(f"{f} double" for f in FEATURES))
 
 
+def stem_counts(learn: DataFrame) -> DataFrame:
+    """stem, and in how many texts it is: n00, n01, n10 and n11, by half and toxicity."""
+    columns = ["n00", "n01", "n10", "n11"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in by_bytes(batch.column("text"), 8 << 20):
+                some = batch.slice(a, b - a)
+                words, codes, starts = split_words(some.column("text"))
+                group = (2 * np.asarray(some.column("half")) + np.asarray(some.column("toxic"))).astype(np.int64)
+                numbers: dict[str, int] = {}
+                of_word = [
+                    [numbers.setdefault(p[:n], len(numbers)) for p in LETTERS.findall(w) for n in STEMS if len(p) >= n]
+                    for w in pc.utf8_lower(words).to_pylist()
+                ]
+                sizes = np.array([len(stems) for stems in of_word], dtype=np.int64)
+                flat, begins = np.array([k for stems in of_word for k in stems], dtype=np.int64), np.cumsum(sizes) - sizes
+                # Each text's distinct words, then their stems, each once per text.
+                pairs = np.unique(np.repeat(np.arange(len(some)), np.diff(starts)) * max(1, len(words)) + codes)
+                owner, word = np.divmod(pairs, max(1, len(words)))
+                place = np.arange(sizes[word].sum()) - np.repeat(np.cumsum(sizes[word]) - sizes[word], sizes[word])
+                stems = flat[np.repeat(begins[word], sizes[word]) + place]
+                pairs = np.unique(np.repeat(owner, sizes[word]) * max(1, len(numbers)) + stems)
+                owner, stem = np.divmod(pairs, max(1, len(numbers)))
+                counts = np.bincount(stem * 4 + group[owner], minlength=4 * len(numbers)).reshape(-1, 4)
+                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.string()), *map(pa.array, counts.T)], ["stem", *columns])
+
+    found = learn.select("text", "half", "toxic").mapInArrow(count, "stem string, " + ", ".join(f"{c} long" for c in columns))
+    return found.groupBy("stem").agg(*[F.sum(c).alias(c) for c in columns])
+
+
 def learn_lexicons(learn: DataFrame) -> dict[int, dict[str, float]]:
     """Log odds of word beginnings in toxic texts: 0 and 1 from the rows of the other half, 2 from all rows."""
     totals = {r[0]: (r[1], r[2]) for r in learn.groupBy("half").agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).collect()}
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{%d,})" % min(STEMS)))
-    stems = F.array_distinct(F.flatten(F.array(*[F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.substring(w, 1, n)) for n in STEMS])))
-    counted = learn.select("half", "toxic", F.explode(stems).alias("stem")).groupBy("stem").agg(
-        *[F.sum(((F.col("half") == h) & (F.col("toxic") == t)).cast("int")).alias(f"n{h}{t}") for h in (0, 1) for t in (0, 1)]
-    )
+    counted = materialise(stem_counts(learn).where(F.col("n01") + F.col("n11") >= LEAST_TEXTS), "stems")
     lexicons = {}
     for name, halves in ((0, (1,)), (1, (0,)), (2, (0, 1))):
         toxic, clean = (sum(F.col(f"n{h}{t}") for h in halves) for t in (1, 0))

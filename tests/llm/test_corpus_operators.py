@@ -122,6 +122,19 @@ def test_neighbours_match_brute_force_on_few_and_recall_on_many(spark):
     assert neighbours.nearest(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_word_beginnings_are_counted_once_per_text(spark):
+    texts = ["Stupidly stupid, STUPID!", "", None, "stupid-looking weather", "a b c", "\t weather weather"]
+    rows = [(t, k % 2, k // 2 % 2) for k, t in enumerate(texts * 2)]
+    want: dict[str, list[int]] = {}
+    for text, half, toxic in rows:
+        parts = toxicity.LETTERS.findall((text or "").lower())
+        for stem in {p[:n] for p in parts for n in toxicity.STEMS if len(p) >= n}:
+            want.setdefault(stem, [0, 0, 0, 0])[2 * half + toxic] += 1
+    counted = toxicity.stem_counts(spark.createDataFrame(rows, "text string, half int, toxic int"))
+    assert {r.stem: [r.n00, r.n01, r.n10, r.n11] for r in counted.collect()} == want
+    assert toxicity.stem_counts(spark.createDataFrame([], "text string, half int, toxic int")).isEmpty()
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     # Made-up texts; the toxic ones hold insults.
