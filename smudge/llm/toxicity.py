@@ -42,12 +42,13 @@ DISGUISED = re.compile(r"[^\W\d_][@$*0134!][^\W_]|[^\W\d_]\*+[^\W\d_]")
 
 def word_traits(word: str, lexicon: dict[str, float]) -> tuple[float, ...]:
     """Weight in the lexicon, insult, second person, capitals, letters, exclamation and question marks, disguise."""
-    parts = LETTERS.findall(word.lower())
-    weight = max((lexicon.get(p[:n], 0.0) for p in parts for n in STEMS if len(p) >= n), default=0.0)
-    insult = any(p in INSULTS for p in parts)
+    lower, plain = word.lower(), word.isascii() and word.isalpha()
+    parts = [lower] if plain else LETTERS.findall(lower)
+    weight = max([lexicon.get(p[:n], 0.0) for p in parts for n in STEMS], default=0.0)
+    insult = not INSULTS.isdisjoint(parts)
     return (
-        max(weight, 4.0 * insult), insult, any(p in SECOND_PERSON for p in parts), sum(c.isupper() for c in word),
-        sum(map(len, parts)), word.count("!") + word.count("?"), DISGUISED.search(word) is not None,
+        max(weight, 4.0 * insult), insult, not SECOND_PERSON.isdisjoint(parts), 0 if word == lower else sum(map(str.isupper, word)),
+        sum(map(len, parts)), 0 if plain else word.count("!") + word.count("?"), not plain and DISGUISED.search(word) is not None,
     )
 
 
