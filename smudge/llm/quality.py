@@ -1,9 +1,9 @@
 """Quality rules: fixed limits on a text, and a search for outliers among texts of the same language and source.
 
 A text's statistics form a vector. For each language and source, the centre and covariance of the vectors are
-estimated by the minimum covariance determinant: from a robust start, the half and more of the texts nearest to the
-centre are taken, centre and covariance are estimated again from them, and so on. Junk can't pull these estimates
-towards itself, and a text far from the centre by Mahalanobis distance is rejected.
+estimated by the minimum covariance determinant: from a robust start, the half of the texts nearest to the centre is
+taken, centre and covariance are estimated again from it, and so on. Junk can't pull these estimates towards itself
+while it is the smaller part of a group, and a text far from the centre by Mahalanobis distance is rejected.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from smudge.session import materialise, read_table
 SPACES = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Share of a group's texts that estimates rest on, rounds, and the least number of texts for an estimate.
-CORE_SHARE, ROUNDS, LEAST_TEXTS = 0.75, 4, 50
+CORE_SHARE, ROUNDS, LEAST_TEXTS = 0.5, 4, 50
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -127,6 +127,19 @@ def distance(names: Sequence[str]) -> Column:
     return sum(F.pow(x, F.lit(2.0)) for x in parts)
 
 
+def chi_square(share: float, degrees: int) -> float:
+    """The value that a chi-square variable stays below with probability ``share`` (Wilson and Hilferty's formula)."""
+    part = 2 / (9 * degrees)
+    return degrees * (1 - part + NormalDist().inv_cdf(share) * part**0.5) ** 3
+
+
+def core_scale(share: float, degrees: int) -> float:
+    """How much larger the variance of normally distributed vectors is than that of the ``share`` nearest to their centre."""
+    part = 2 / (9 * (degrees + 2))
+    edge = chi_square(share, degrees) / (degrees + 2)
+    return share / NormalDist().cdf((edge ** (1 / 3) - 1 + part) / part**0.5)
+
+
 def robust_distances(rows: DataFrame, group: Sequence[str], floors: dict[str, float]) -> DataFrame:
     """Add _texts, the texts of the row's group that took part in the estimate, and _d2, its distance to their core.
 
@@ -134,6 +147,7 @@ def robust_distances(rows: DataFrame, group: Sequence[str], floors: dict[str, fl
     """
     names, least = list(floors), list(floors.values())
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    scale = core_scale(CORE_SHARE, len(names))
 
     def joined(fit: DataFrame) -> DataFrame:
         renamed = fit.withColumnsRenamed({g: f"_of_{g}" for g in group})
@@ -152,17 +166,11 @@ def robust_distances(rows: DataFrame, group: Sequence[str], floors: dict[str, fl
         core = near.join(edge, [F.col(g).eqNullSafe(F.col(f"_at_{g}")) for g in group]).where("_d2 <= _edge")
         fit = saved(core.groupBy(*group).agg(
             *[F.avg(n).alias(f"_m{i}") for i, n in enumerate(names)],
-            *[F.covar_pop(names[i], names[j]).alias(f"_c{i}{j}") for i, j in pairs], F.first("_texts").alias("_texts"),
+            *[(scale * F.covar_pop(names[i], names[j])).alias(f"_c{i}{j}") for i, j in pairs], F.first("_texts").alias("_texts"),
         ))
     return joined(fit)
 
 
-def chi_square(share: float, degrees: int) -> float:
-    """The value that a chi-square variable stays below with probability ``share`` (Wilson and Hilferty's formula)."""
-    part = 2 / (9 * degrees)
-    return degrees * (1 - part + NormalDist().inv_cdf(share) * part**0.5) ** 3
-
-
 def judge_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source",
                 clean_share: float = 1 - 1e-7) -> DataFrame:
     """The statistics of every row with base_failed, distance (null where none is estimated) and kept.

@@ -232,6 +232,13 @@ def test_quality_statistics_equal_brute_force_and_junk_is_far(spark):
     assert quality.judge_texts(docs.limit(0)).count() == 0
 
 
+def test_junk_is_far_while_it_is_the_smaller_part_of_a_group(spark):
+    rng = random.Random(5)
+    # Made-up texts; two fifths of them have marks in every word.
+    texts = [" ".join(w + "###" * (i % 5 < 2) for w in sentence(rng, 80).split()) for i in range(200)]
+    assert {r.doc_id for r in quality.judge_texts(docs_of(spark, texts)).where("kept").collect()} == {i for i in range(200) if i % 5 > 1}
+
+
 def test_repeated_passages_go_and_everything_else_stays(spark):
     rng = random.Random(6)
     passage = " ".join(sentence(rng, 12) for _ in range(5))
