@@ -3,7 +3,8 @@
 A text's statistics form a vector. For each language and source, the centre and covariance of the vectors are
 estimated by the minimum covariance determinant: from a robust start, the half of the texts nearest to the centre is
 taken, centre and covariance are estimated again from it, and so on. Junk can't pull these estimates towards itself
-while it is the smaller part of a group, and a text far from the centre by Mahalanobis distance is rejected.
+while it is the smaller part of a group, and a text far from the centre by Mahalanobis distance is rejected. Groups too
+small for an estimate are judged by that of their language, or of all texts.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from smudge.session import materialise, read_table
 
 SPACES = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Share of a group's texts that estimates rest on, rounds, and the least number of texts for an estimate.
+#: Share of a group's texts that estimates rest on, rounds, and the least number of texts for an estimate of their own.
 CORE_SHARE, ROUNDS, LEAST_TEXTS = 0.5, 4, 50
 
 
@@ -140,8 +141,39 @@ def core_scale(share: float, degrees: int) -> float:
     return share / NormalDist().cdf((edge ** (1 / 3) - 1 + part) / part**0.5)
 
 
+def beside(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with the columns that ``groups`` has for their ``keys``; null keys are equal."""
+    renamed = groups.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    return rows.join(renamed, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]).drop(*(f"_of_{k}" for k in keys))
+
+
+def dealt_to_estimates(rows: DataFrame) -> DataFrame:
+    """Each text once for every estimate that it takes part in: _level, _lang and _source name it, _judges marks its judge.
+
+    A source within a language has an estimate of its own (level 0) from ``LEAST_TEXTS`` texts on. Texts of smaller ones
+    are judged by all texts of their language (1), and where these are too few as well, by all texts of the table (2),
+    however many. There word lengths count from the language's median: they differ between languages, and a rare
+    language is no junk.
+    """
+    sources = materialise(rows.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_in_source")), "sources")
+    sizes = sources.groupBy("_lang").agg(F.sum("_in_source").alias("_in_lang"), F.min("_in_source").alias("_smallest"))
+    usual = rows.groupBy("_lang").agg(F.percentile_approx("_word_length", 0.5, 1000).alias("_usual"))
+    langs = materialise(beside(sizes, usual, ["_lang"]), "languages")
+    rare = not langs.where(F.col("_in_lang") < LEAST_TEXTS).isEmpty()
+
+    own, shared = F.col("_in_source") >= LEAST_TEXTS, F.col("_in_lang") >= LEAST_TEXTS
+    levels = F.array(F.when(own, 0), F.when(shared & (F.col("_smallest") < LEAST_TEXTS), 1), F.when(F.lit(rare), 2))
+    dealt = beside(beside(rows, langs, ["_lang"]), sources, ["_lang", "_source"]).withColumn("_level", F.explode(F.array_compact(levels)))
+    return dealt.withColumns({
+        "_judges": F.col("_level") == F.when(own, 0).when(shared, 1).otherwise(2),
+        "_word_length": F.col("_word_length") - F.when(F.col("_level") == 2, F.col("_usual")).otherwise(0.0),
+        "_lang": F.when(F.col("_level") < 2, F.col("_lang")),
+        "_source": F.when(F.col("_level") < 1, F.col("_source")),
+    }).drop("_in_source", "_in_lang", "_smallest", "_usual")
+
+
 def robust_distances(rows: DataFrame, group: Sequence[str], floors: dict[str, float]) -> DataFrame:
-    """Add _texts, the texts of the row's group that took part in the estimate, and _d2, its distance to their core.
+    """Add _d2, the squared distance of each row to the core of its group.
 
     ``rows`` should be saved: each round reads it twice. What is estimated is one row per group.
     """
@@ -150,48 +182,44 @@ def robust_distances(rows: DataFrame, group: Sequence[str], floors: dict[str, fl
     scale = core_scale(CORE_SHARE, len(names))
 
     def joined(fit: DataFrame) -> DataFrame:
-        renamed = fit.withColumnsRenamed({g: f"_of_{g}" for g in group})
-        same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group]
-        return rows.join(renamed, same).drop(*(f"_of_{g}" for g in group)).withColumn("_d2", distance(names))
+        return beside(rows, fit, group).withColumn("_d2", distance(names))
 
     def saved(fit: DataFrame) -> DataFrame:
         return materialise(fit.withColumn("_white", whitening(least)).drop(*(f"_c{i}{j}" for i, j in pairs)), "fit")
 
-    middle = rows.groupBy(*group).agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"_m{i}") for i, n in enumerate(names)], F.count(F.lit(1)).alias("_texts"))
+    middle = rows.groupBy(*group).agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"_m{i}") for i, n in enumerate(names)])
     fit = saved(middle.withColumns({f"_c{i}{j}": F.lit(0.0) for i, j in pairs}))
     for _ in range(ROUNDS):
         near = joined(fit)
         edge = materialise(near.groupBy(*group).agg(F.percentile_approx("_d2", CORE_SHARE, 1000).alias("_edge")), "edge")
-        edge = edge.withColumnsRenamed({g: f"_at_{g}" for g in group})
-        core = near.join(edge, [F.col(g).eqNullSafe(F.col(f"_at_{g}")) for g in group]).where("_d2 <= _edge")
+        core = beside(near, edge, group).where("_d2 <= _edge")
         fit = saved(core.groupBy(*group).agg(
             *[F.avg(n).alias(f"_m{i}") for i, n in enumerate(names)],
-            *[(scale * F.covar_pop(names[i], names[j])).alias(f"_c{i}{j}") for i, j in pairs], F.first("_texts").alias("_texts"),
+            *[(scale * F.covar_pop(names[i], names[j])).alias(f"_c{i}{j}") for i, j in pairs],
         ))
     return joined(fit)
 
 
 def judge_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source",
                 clean_share: float = 1 - 1e-7) -> DataFrame:
-    """The statistics of every row with base_failed, distance (null where none is estimated) and kept.
+    """The statistics of every row with base_failed, distance (null where that is true) and kept.
 
     base_failed: fewer than 50 words, or more than half of them in repeated three-word windows; a null or empty text
     fails. Only texts that pass take part in the estimates. A text is rejected beyond the distance within which
-    ``clean_share`` of normally distributed vectors lie. In groups of fewer than ``LEAST_TEXTS`` such texts the fixed
-    limits alone decide. Null languages and sources form groups of their own; repeated rows count each.
+    ``clean_share`` of normally distributed vectors lie; :func:`dealt_to_estimates` tells from which centre. Null languages
+    and sources form groups of their own; repeated rows count each.
     """
     measures = features()
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = text_statistics(docs.select(F.col(key).alias("_key"), F.col(lang).alias("_lang"), F.col(source).alias("_source"), F.col(text).alias("_text")), ["_key", "_lang", "_source"], "_text")
     rows = materialise(counted.withColumn("base_failed", base).withColumns({n: c for n, (c, _) in measures.items()}), "text-statistics")
-    passed = rows.where(~F.col("base_failed"))
-    known = F.when(F.col("_texts") >= LEAST_TEXTS, F.sqrt("_d2"))
+    passed = materialise(dealt_to_estimates(rows.where(~F.col("base_failed"))), "passed")
     limit = chi_square(clean_share, len(measures)) ** 0.5
-    judged = robust_distances(passed, ["_lang", "_source"], {n: least for n, (_, least) in measures.items()}).withColumn("distance", known)
+    judged = robust_distances(passed, ["_level", "_lang", "_source"], {n: least for n, (_, least) in measures.items()}).where("_judges").withColumn("distance", F.sqrt("_d2"))
     failed = rows.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance"]
     both = judged.select("_key", *names).unionByName(failed.select("_key", *names))
-    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
+    kept = ~F.col("base_failed") & (F.col("distance") <= limit)
     return both.withColumn("kept", kept).withColumnRenamed("_key", key)
 
 

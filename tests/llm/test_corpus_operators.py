@@ -239,6 +239,15 @@ def test_junk_is_far_while_it_is_the_smaller_part_of_a_group(spark):
     assert {r.doc_id for r in quality.judge_texts(docs_of(spark, texts)).where("kept").collect()} == {i for i in range(200) if i % 5 > 1}
 
 
+def test_small_sources_and_rare_languages_are_searched_for_junk(spark):
+    rng = random.Random(8)
+    # Made-up texts: "de" has small sources only, "it" and "fi" few texts, and "fi" words of three times the length.
+    groups = [("de", f"s{i % 9}") for i in range(90)] + [("it", "s0")] * 6 + [("fi", None)] * 6
+    texts = [" ".join(w * (1 + 2 * (lang == "fi")) + "###" * (i % 6 == 0) for w in sentence(rng, 80).split()) for i, (lang, _) in enumerate(groups)]
+    docs = spark.createDataFrame([(i, t, *g, len(t)) for i, (t, g) in enumerate(zip(texts, groups))], DOCS)
+    assert {r.doc_id for r in quality.judge_texts(docs).where("kept").collect()} == {i for i in range(102) if i % 6}
+
+
 def test_repeated_passages_go_and_everything_else_stays(spark):
     rng = random.Random(6)
     passage = " ".join(sentence(rng, 12) for _ in range(5))
