@@ -1,10 +1,10 @@
 """Phrases whose words occur together more often than chance explains.
 
 Rabin-Karp fingerprints find the frequent phrases without moving texts: numpy prefix polynomials give the fingerprint of
-every run of words, and only fingerprints and counts are shuffled. Lengths are counted one after the other. A phrase
-can't be more frequent than its parts, so a bit map of the frequent phrases of one length spares most of the next
+every run of words, and only fingerprints and counts are shuffled. Pairs of words are counted first, then longer phrases. A
+phrase can't be more frequent than its parts, so a bit map of the frequent phrases so far spares most of the next
 length's rare ones the shuffle. It has a fixed size: wrong bits, like fingerprints that collide, only let rare phrases
-through. At last the texts themselves are read for the words behind frequent fingerprints. Only these phrases are materialised,
+through. Single words matter only as parts of frequent pairs. At last the texts themselves are read for the words behind frequent fingerprints. Only these phrases are materialised,
 with a pointer to a document that has them, and they are counted by their words, so that no collision reaches the result.
 """
 
@@ -71,14 +71,22 @@ class Runs:
         mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93 + 2 * length)
         return mixed ^ (mixed >> np.uint64(32))
 
-    def likely(self, length: int, known: np.ndarray | None) -> np.ndarray:
-        """Starts of runs whose two parts of one word less may be frequent, by the bit map ``known``."""
+    def likely(self, length: int, known: np.ndarray) -> np.ndarray:
+        """Starts of the runs to count, by the bit map ``known`` of shorter phrases that may be frequent.
+
+        These are all pairs, the words of frequent pairs, and longer runs whose two parts of one word less are frequent.
+        """
         starts = self.starts(length)
-        if known is None:
+        if length == 2:
             return starts
+        part = max(2, length - 1)
+        parts = self.starts(part)
+        parts = parts[is_set(known, self.fingerprints(parts, part))]
         frequent = np.zeros(len(self.codes) + 1, dtype=bool)
-        parts = self.starts(length - 1)
-        frequent[parts] = is_set(known, self.fingerprints(parts, length - 1))
+        frequent[parts] = True
+        if length == 1:
+            frequent[parts + 1] = True
+            return starts[frequent[starts]]
         return starts[frequent[starts] & frequent[starts + 1]]
 
 
@@ -105,13 +113,14 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, np.ndarray
             yield Runs(text, lang), np.asarray(pc.fill_null(key, NO_KEY))
 
 
-def frequent_fingerprints(texts: DataFrame, length: int, least: int, known: Broadcast | None) -> DataFrame:
-    """fingerprint of each phrase of ``length`` words and its language that occurs ``least`` times or more."""
+def frequent_fingerprints(texts: DataFrame, lengths: list[int], least: int, known: Broadcast) -> DataFrame:
+    """fingerprint of each phrase of these lengths and its language that occurs ``least`` times or more."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shorter = np.frombuffer(known.value, dtype=np.uint8) if known else None
+        bits = np.frombuffer(known.value, dtype=np.uint8)
         for runs, _ in slices(batches):
-            found, times = np.unique(runs.fingerprints(runs.likely(length, shorter), length), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int32))], ["fingerprint", "times"])
+            for length in lengths:
+                found, times = np.unique(runs.fingerprints(runs.likely(length, bits), length), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int32))], ["fingerprint", "times"])
 
     counted = texts.mapInArrow(count, "fingerprint long, times int")
     return counted.groupBy("fingerprint").agg(F.sum("times").alias("times")).where(F.col("times") >= least).select("fingerprint")
@@ -120,22 +129,26 @@ def frequent_fingerprints(texts: DataFrame, length: int, least: int, known: Broa
 def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, phrase (an array of words), times and first_doc, for phrases that occur ``least`` times or more.
 
+    Of single words, it has those that are in a longer one.
+
     The empty phrase of each language has its number of words. The columns of ``texts`` are text, language and key.
     """
-    spark, maps = texts.sparkSession, []
-    for length in range(1, longest + 1):
-        frequent = frequent_fingerprints(texts, length, least, maps[-1] if maps else None)
-        maps.append(spark.sparkContext.broadcast(bit_map(frequent).tobytes()))
+    share = texts.sparkSession.sparkContext.broadcast
+    bits = np.zeros(MAP_BITS // 8, dtype=np.uint8)
+    known = share(bits.tobytes())
+    for lengths in ([2], [1, 3], *([k] for k in range(4, longest + 1))):
+        bits |= bit_map(frequent_fingerprints(texts, [k for k in lengths if k <= longest], least, known))
+        known = share(bits.tobytes())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [np.frombuffer(m.value, dtype=np.uint8) for m in maps]
+        bits = np.frombuffer(known.value, dtype=np.uint8)
         for runs, keys in slices(batches):
             sizes = np.bincount(runs.lang, minlength=len(runs.langs))
             yield phrases(runs.langs, pa.array([[]] * len(sizes), pa.list_(pa.string())), sizes, np.full(len(sizes), NO_KEY))
             for length in range(1, longest + 1):
-                starts = runs.likely(length, known[length - 2] if length > 1 else None)
+                starts = runs.likely(length, bits) if length > 1 else runs.starts(1)
                 prints = runs.fingerprints(starts, length)
-                chosen = is_set(known[length - 1], prints)
+                chosen = is_set(bits, prints)
                 starts, prints = starts[chosen], prints[chosen]
                 # Runs with one fingerprint stand together; words that differ there part them again.
                 order = np.argsort(prints, kind="stable")
