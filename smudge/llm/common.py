@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smudge.session import fresh_path
+
 #: White space as the operators understand it: blank, tab, line feed, vertical tab, form feed, carriage return.
 NO_SPACE = r"[^\x20\x09-\x0D]+"
 
@@ -36,6 +39,41 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, np.asarray(encoded.indices), np.concatenate([[0], np.cumsum(counts)])
 
 
+class Tables:
+    """Intermediate tables below the shared work folder, each deleted after its last use."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder, self.count = spark, fresh_path(spark, "tables"), 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """``df`` written as a table and read back."""
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        df.write.parquet(path)
+        saved = self.spark.read.parquet(path)
+        saved._own_folder = path
+        return saved
+
+    def drop(self, *saved: DataFrame) -> None:
+        """Delete tables that ``save`` returned; nothing may read them any more."""
+        for table in saved:
+            self._delete(table._own_folder)
+
+    def _delete(self, path: str) -> None:
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Tables]:
+    """Tables that are all deleted in the end."""
+    tables = Tables(spark)
+    try:
+        yield tables
+    finally:
+        tables._delete(tables.folder)
+
+
 def rank_in_group(df: DataFrame, group: Sequence[str], order: str, out: str, buckets: int = 1024) -> DataFrame:
     """Add ``out``: each row's place 0, 1, 2, ... among the rows with equal ``group`` columns.
 

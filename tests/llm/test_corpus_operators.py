@@ -266,3 +266,30 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
     twice = docs.where("doc_id = 3")
     assert {r.text for r in passages.drop_repeated_passages(twice.unionAll(twice)).collect()} == {own[3]}
     assert passages.drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_links_grow_with_a_large_group_and_not_with_its_square(spark, monkeypatch):
+    rng = random.Random(11)
+    base = sentence(rng, 220).split()
+
+    def edited():
+        words = list(base)
+        for _ in range(4):
+            words[rng.randrange(len(words))] = "".join(rng.choices("xyz", k=9))
+        return " ".join(words)
+
+    counted, exact = [], near_copies.components
+    monkeypatch.setattr(near_copies, "components", lambda edges, tables: (counted.append(edges.count()), exact(edges, tables))[1])
+    # Copies of one text with edits of their own: most are nearer to it than to each other.
+    texts = [" ".join(base), *(edited() for _ in range(600))]
+    groups = near_copies.near_copy_groups(docs_of(spark, texts), 5, 80).collect()
+    assert {r.component_id for r in groups} == {0}
+    assert max(counted) <= 4 * len(texts)
+
+
+def test_a_row_without_a_key_links_two_documents(spark):
+    words = sentence(random.Random(12), 100).split()
+    first, last = words[:92], words[8:]
+    rows = [(1, " ".join(first)), (2, " ".join(last)), (None, " ".join(words)), (3, "something else")]
+    got = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1, None: 1, 3: 3}
