@@ -8,6 +8,10 @@ never holds more than two blocks, whatever the table sizes. For nearest-neighbou
 the ``top`` nearest training rows per test row, so what leaves the task is bounded by ``top`` per test row and
 training block.
 
+The exact valuation keeps no row per pair. A task sends one packed record per test row and training block, and these are
+merged into the order of all training rows by distance: one row per test row. That order doesn't depend on labels, so
+rounds of label cleaning save it once and only look up each round's labels and split (``order_terms``).
+
 KNN-Shapley (Jia et al., VLDB 2019, Theorem 1). For one test row rank the N training rows by distance (ties:
 lower id is nearer) and let ``m_i`` be 1 when the row at rank i has the test row's label. The recursion
 ``s_N = m_N / N, s_i = s_(i+1) + (m_i - m_(i+1)) / max(K, i)`` has the closed form
@@ -28,12 +32,19 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from smudge.operators.ids import dense_ids
+
 # Rows per block of the pairwise distance computation.
 BLOCK_ROWS = 512
+# Training rows whose labels are sent to every executor (64 MB); more are ranked pair by pair.
+MOST_ORDERED_ROWS = 1 << 24
+# Stands for the label of a row that isn't in the training set.
+NOT_TRAINED = -(1 << 31)
 
 PAIR_SCHEMA = StructType(
     [
@@ -128,6 +139,94 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, k: int, **kw) -> DataF
     return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def neighbour_order(rows: DataFrame, queries: DataFrame, key: str = "image_id", vector: str = "pixels",
+                    block_rows: int = BLOCK_ROWS, n_queries: int | None = None) -> DataFrame:
+    """Each query row with all ``rows`` by distance: ``key`` and ``neighbours``, an array of positions, nearest first.
+
+    ``rows`` are numbered from 0 without gaps in their column ``position``; of equally near ones, the lower comes first.
+    A query takes four bytes per row.
+    """
+    n_queries = queries.count() if n_queries is None else n_queries
+    n_rows = rows.agg(F.max("position")).first()[0]
+    blocks, groups = ((n_rows or 0) // block_rows) + 1, max(1, math.ceil(n_queries / block_rows))
+
+    def distances(train: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
+        if train.empty or test.empty:
+            return pd.DataFrame({"query": pd.Series(dtype="int64"), "block": pd.Series(dtype="int32"), "distances": pd.Series(dtype=object)})
+        train = train.sort_values("position")
+        a, b = (np.stack(side["v"].to_numpy()).astype(np.float64) for side in (train, test))
+        if a.shape[1] != b.shape[1]:
+            raise ValueError("training and test vectors differ in length")
+        squares = np.maximum((b * b).sum(1)[:, None] + (a * a).sum(1)[None, :] - 2.0 * (b @ a.T), 0.0)
+        return pd.DataFrame({"query": test["query"].to_numpy(), "block": train["block"].iloc[0], "distances": list(squares)})
+
+    left = rows.select("position", F.col(vector).alias("v"), F.floor(F.col("position") / block_rows).cast("int").alias("block"))
+    left = left.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    right = queries.select(F.col(key).cast("long").alias("query"), F.col(vector).alias("v"))
+    right = right.withColumns({"group": _block("query", groups, 29), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
+    packed = left.groupBy("block", "group").cogroup(right.groupBy("block", "group")).applyInPandas(
+        distances, "query long, block int, distances array<double>")
+    whole = packed.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("block", "distances"))).alias("parts"))
+
+    def merge(batches):
+        for batch in batches:
+            orders = [np.argsort(row, kind="stable").astype(np.int32) for row in _arrays(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(orders, pa.list_(pa.int32()))], [key, "neighbours"])
+
+    return whole.select("query", F.flatten("parts.distances").alias("distances")).mapInArrow(merge, f"`{key}` long, neighbours array<int>")
+
+
+def _arrays(lists: pa.Array) -> list[np.ndarray]:
+    values, ends = np.asarray(lists.values), np.asarray(lists.offsets)
+    return [values[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def labels_by_position(rows: DataFrame, size: int) -> np.ndarray:
+    """The labels of training rows (``position, label``); ``NOT_TRAINED`` at all other positions below ``size``."""
+    table = rows.select("position", F.col("label").cast("int")).toArrow()
+    labels = np.full(size, NOT_TRAINED, dtype=np.int32)
+    labels[np.asarray(table.column(0).combine_chunks())] = np.asarray(table.column(1).combine_chunks())
+    return labels
+
+
+def order_terms(order: DataFrame, labels: np.ndarray, k: int) -> DataFrame:
+    """``position, total``: each training row's KNN-Shapley terms, summed over the test rows.
+
+    ``order`` has ``label`` and ``neighbours`` of the test rows. Position -1 has the number of test rows whose label (0
+    or 1) most of their ``k`` nearest training rows share; a tie takes the nearest one's.
+    """
+    shared = order.sparkSession.sparkContext.broadcast(labels)
+
+    def add(batches):
+        known = shared.value
+        total, right = np.zeros(len(known)), 0
+        place = np.arange(1.0, len(known) + 1)
+        weights = 1.0 / (place * np.maximum(place - 1.0, 1.0))
+        weights[:1] = 0.0
+        for batch in batches:
+            for label, neighbours in zip(batch.column(0).to_pylist(), _arrays(batch.column(1))):
+                found = known[neighbours]
+                trained = found != NOT_TRAINED
+                found = found[trained]
+                n = len(found)
+                if not n:
+                    continue
+                same = (found == label).astype(np.float64)
+                beyond = np.zeros(n + 1)
+                beyond[:n] = np.cumsum((same * weights[:n])[::-1])[::-1]
+                after = beyond[np.minimum(np.maximum(np.arange(1, n + 1), k), n)]
+                few = same[-1] * (1.0 / n - 1.0 / k) if n < k else 0.0
+                total[neighbours[trained]] += same / np.maximum(place[:n], k) - after + few
+                nearest = found[:k]
+                ones = 2 * int(nearest.sum())
+                right += int((nearest[0] if ones == len(nearest) else int(ones > len(nearest))) == label)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total[used], right))], ["position", "total"])
+
+    sums = order.select(F.col("label").cast("int"), "neighbours").mapInArrow(add, "position long, total double")
+    return sums.groupBy("position").agg(F.sum("total").alias("total"))
+
+
 def shapley_from_ranked(ranked: DataFrame, k: int) -> DataFrame:
     """Per (test row, training row) the KNN-Shapley term ``s`` from ``rank`` and both labels.
 
@@ -167,6 +266,15 @@ def knn_shapley(
     if truncate is not None and truncate < k:
         raise ValueError("the truncation depth must be at least K")
     n_test = test.count()
+    n_train = train.count() if truncate is None else 0
+    if 0 < n_train <= MOST_ORDERED_ROWS:
+        label, vector = kw.get("label", "label"), kw.get("vector", "pixels")
+        rows = dense_ids(train.select(F.col(key).cast("long").alias(key), F.col(label).alias("label"), vector), [key], out="position")
+        order = neighbour_order(rows, test, key, vector, kw.get("block_rows", BLOCK_ROWS), n_test)
+        order = order.join(test.select(F.col(key).cast("long").alias(key), F.col(label).alias("label")), key)
+        terms = order_terms(order, labels_by_position(rows, n_train), k)
+        value = F.coalesce(F.col("total"), F.lit(0.0)) / float(max(n_test, 1))
+        return rows.select(key, "position").join(terms, "position", "left").select(key, value.alias("shapley_value"))
     if truncate is None:
         pairs = pair_distances(train, test, key=key, **kw)
         w = Window.partitionBy("test_id").orderBy("sq_distance", "train_id")
