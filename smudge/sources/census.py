@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -46,6 +46,11 @@ def read_census_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CENSUS_SCHEMA).parquet(path)
 
 
+def income_label(income: Column) -> Column:
+    """1 for a high income, 0 for a low one, NULL for an unknown one."""
+    return F.when(income.isin(*POSITIVE_INCOME), F.lit(1)).when(income.isin(*NEGATIVE_INCOME), F.lit(0)).cast("int")
+
+
 def type_census(raw: DataFrame, split: str) -> DataFrame:
     """'?' answers become NULL, the split is attached and the income label becomes 0/1 (NULL if unknown)."""
     cols = []
@@ -56,9 +61,7 @@ def type_census(raw: DataFrame, split: str) -> DataFrame:
         if isinstance(f.dataType, StringType):
             c = F.when(c == F.lit(MISSING_ANSWER), F.lit(None).cast("string")).otherwise(c)
         cols.append(c.alias(f.name))
-    y = F.col("income_per_year")
-    label = F.when(y.isin(*POSITIVE_INCOME), F.lit(1)).when(y.isin(*NEGATIVE_INCOME), F.lit(0))
-    return raw.select(*cols, F.lit(split).alias("split"), label.cast("int").alias("income_label")).select(*CENSUS_COLUMNS)
+    return raw.select(*cols, F.lit(split).alias("split"), income_label(F.col("income_per_year")).alias("income_label")).select(*CENSUS_COLUMNS)
 
 
 def load_census(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:

@@ -10,10 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from smudge.operators.ids import dense_ids
-from smudge.sources.census import CENSUS_SCHEMA, type_census
+from smudge.sources.census import CENSUS_SCHEMA, MISSING_ANSWER, income_label, type_census
+
+# How free text stays intact in CSV: every field is quoted, quotes are doubled, and nothing is trimmed.
+EXACT_TEXT = {
+    "header": True, "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd",
+}
 
 # Name given to the unnamed leading index column of an indexed CSV file.
 INDEX_COLUMN = "row_id"
@@ -93,3 +100,63 @@ def census_from_text(spark: SparkSession, train_path: str, test_path: str, skip_
         side = keyed.where(F.col("_split") == F.lit(split)).select(*[f.name for f in CENSUS_SCHEMA.fields])
         parts.append(type_census(side, split))
     return parts[0].unionByName(parts[1])
+
+
+def write_indexed_text(df: DataFrame, path: str) -> None:
+    """Write ``df`` as gzip CSV files with an unnamed leading column of row numbers; NULL becomes an empty field."""
+    numbered = df.select(F.monotonically_increasing_id().alias(INDEX_COLUMN), *df.columns).withColumnRenamed(INDEX_COLUMN, "")
+    numbered.write.options(**EXACT_TEXT, quoteAll=True, compression="gzip").csv(path)
+
+
+def read_indexed_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``write_indexed_text`` wrote, with all text unchanged, but for the row numbers.
+
+    Missing and empty text look alike in the files; both are read as NULL. A gzip file is one task, so large tables
+    should come in many files.
+    """
+    full = StructType([StructField(INDEX_COLUMN, LongType()), *schema.fields])
+    rows = spark.read.schema(full).options(**EXACT_TEXT, multiLine=True, mode="FAILFAST").csv(path)
+    return rows.select(*[
+        F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema.fields
+    ])
+
+
+def read_lines(spark: SparkSession, path: str, skip_first: bool = False) -> DataFrame:
+    """``file`` and ``line`` of text files; ``skip_first`` leaves out the first line of every file."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"),
+                         F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"))
+    if skip_first:
+        first = lines.where(F.col("start") == 0).groupBy("file").agg(F.min("place").alias("place"))
+        lines = lines.join(first, ["file", "place"], "left_anti")
+    return lines.select("file", "line")
+
+
+def parse_lines(lines: DataFrame, schema: StructType, sep: str = ", ", missing: str = MISSING_ANSWER) -> tuple[DataFrame, DataFrame]:
+    """Split ``lines`` into rows of ``schema``, and set those aside that can't be read: ``file, line, reason``.
+
+    Fields that are ``missing`` or empty are NULL. Other text is kept exactly; quotes mean nothing special.
+    """
+    fields = F.split("line", "\\Q" + sep + "\\E", -1)
+    texts = [F.nullif(F.nullif(F.get("fields", F.lit(i)), F.lit(missing)), F.lit("")) for i in range(len(schema))]
+    values = [t if isinstance(f.dataType, StringType) else t.try_cast(f.dataType) for t, f in zip(texts, schema.fields)]
+    unread = [F.when(t.isNotNull() & v.isNull(), F.lit(f"{f.name} is no number")) for t, v, f in zip(texts, values, schema.fields)]
+    short = F.when(F.size("fields") != len(schema), F.concat(F.size("fields").cast("string"), F.lit(f" fields instead of {len(schema)}")))
+    judged = lines.withColumn("fields", fields).withColumn("reason", F.coalesce(short, *unread))
+    rows = judged.where("reason is null").select("file", *[v.alias(f.name) for v, f in zip(values, schema.fields)])
+    return rows, judged.where("reason is not null").select("file", "line", "reason")
+
+
+def survey_from_text(spark: SparkSession, train_path: str, test_path: str) -> tuple[DataFrame, DataFrame]:
+    """The income survey from its text files, repeated lines included, and the lines that can't be read.
+
+    The test files start with a line that is no record. A missing or unknown income drops no row.
+    """
+    answers = StructType([f for f in CENSUS_SCHEMA.fields if f.name != "record_id"])
+    parts = []
+    for split, path in (("train", train_path), ("test", test_path)):
+        rows, unreadable = parse_lines(read_lines(spark, path, skip_first=split == "test"), answers)
+        typed = rows.select(F.lit(split).alias("split"), *answers.names[:-1], income_label(F.col("income_per_year")).alias("income_label"))
+        parts.append((typed, unreadable))
+    (train, bad_train), (test, bad_test) = parts
+    return train.unionByName(test), bad_train.unionByName(bad_test)

@@ -1,12 +1,22 @@
 """File formats: survey text files, indexed (gzip) CSV, CSV and Parquet round trips, on small files built here."""
 
 import gzip
+import os
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from smudge.sources.census import CENSUS_COLUMNS
-from smudge.sources.files import census_from_text, read_csv, read_indexed_csv, write_csv, write_parquet
+from smudge.sources.files import (
+    census_from_text,
+    read_csv,
+    read_indexed_csv,
+    read_indexed_text,
+    survey_from_text,
+    write_csv,
+    write_indexed_text,
+    write_parquet,
+)
 
 # Made-up survey answers in the original text layout (comma and space between fields).
 TRAIN_LINES = [
@@ -98,3 +108,27 @@ def test_csv_and_parquet_round_trips(spark, tmp_path):
     got = spark.read.parquet(pq).orderBy("row_id").select("row_id", "image_id").collect()
     assert [(r.row_id, r.image_id) for r in got] == [(0, 1), (1, 2), (2, 3)]
     assert spark.read.parquet(pq).where(F.col("image_id") == 3).first().note == 'with "quotes", commas'
+
+
+def test_text_survives_gzip_csv(spark, tmp_path):
+    texts = ['say "hi"', '"', '""', "back\\slash\\", '\\"', "a,b", "two\nlines\r\nand\rmore", "\t tab ", "  ", "NA", "null", "é漢🙂", "", None, "#x", "x" * 70_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, body string")
+    path = str(tmp_path / "text")
+    write_indexed_text(df, path)
+    assert all(f.endswith(".csv.gz") for f in os.listdir(path) if f.startswith("part"))
+    got = dict(map(tuple, read_indexed_text(spark, path, df.schema).collect()))
+    assert got == {i: t or None for i, t in enumerate(texts)}
+
+
+def test_unreadable_survey_lines_are_set_aside(spark, tmp_path):
+    # Deliberately damaged answers: a field too few, a word for a number, a blank line, and quotes that mean nothing.
+    short, word = TRAIN_LINES[0].rpartition(", ")[0], TRAIN_LINES[0].replace("39", "old")
+    quoted = TRAIN_LINES[0].replace("State-gov", '"State"').replace("<=50K", "")
+    _write(tmp_path / "train", [*TRAIN_LINES, short, word, "", quoted])
+    _write(tmp_path / "test", TEST_LINES)
+    rows, unreadable = survey_from_text(spark, str(tmp_path / "train"), str(tmp_path / "test"))
+    assert rows.count() == 7 and rows.where("split = 'test'").count() == 2
+    assert [r.income_label for r in rows.where(F.col("workclass") == '"State"').collect()] == [None]
+    got = {(r.line, r.reason) for r in unreadable.collect()}
+    assert got == {(short, "14 fields instead of 15"), (word, "age is no number"), ("", "1 fields instead of 15")}
+    assert all(r.file.endswith("/train") for r in unreadable.collect())
