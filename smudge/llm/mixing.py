@@ -40,13 +40,6 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     )
 
 
-def _copies(rate: Column, key: Column, draw: Column | int) -> Column:
-    """floor(rate) copies, and one more with the probability of the fraction, by a hash of ``key`` and ``draw``."""
-    chance = F.pmod(F.xxhash64(F.lit(7), draw if isinstance(draw, Column) else F.lit(draw), key), F.lit(1 << 40)) / float(1 << 40)
-    whole = F.floor(rate)
-    return (whole + (chance < rate - whole).cast("long")).cast("long")
-
-
 def measured(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """key, source and size (number of words, 0 for null texts) of each row, saved so that texts are read once."""
     words = F.coalesce(F.regexp_count(text, F.lit(NO_SPACE)), F.lit(0)).cast("long")
@@ -91,9 +84,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_RE
     source. Rows with equal keys, null among them, are decided alike. Reruns agree.
     """
     plan = mix_plan(measured(docs, key, text, source), weights, most)
-    taken = by_source(docs, plan.select("source", F.struct("rate", "draw").alias("_plan")), source)
-    number = copies(F.col(key), F.col("_plan.rate"), F.col("_plan.draw")).cast("int")
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), number))).select(docs.columns)
+    # The row's own columns travel as one, so that none can clash with the plan's.
+    own = docs.select(F.struct("*").alias("own"), F.col(key).alias("key"), F.col(source).alias("source"))
+    taken = by_source(own, plan.select("source", "rate", "draw"), "source")
+    number = copies(F.col("key"), F.col("rate"), F.col("draw")).cast("int")
+    return taken.select("own", F.explode(F.array_repeat(F.lit(1), number))).select("own.*")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -176,6 +176,12 @@ def test_mix_reaches_its_targets_and_agrees_with_itself(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = docs_of(spark, ["a b c"] * 5).withColumns({c: F.lit(f"own {c}") for c in ("_copy", "_source", "rate", "key", "col")})
+    rows = mixing.mix(docs).collect()
+    assert rows and all(r[c] == f"own {c}" for r in rows for c in ("_copy", "_source", "rate", "key", "col"))
+
+
 def brute_groups(texts, words, percent):
     sets = []
     for text in texts:
