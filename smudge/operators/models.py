@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -123,18 +121,11 @@ def fit_logistic(
         m = lr.fit(data)
     finally:
         wide.unpersist()
+    if m.summary.totalIterations >= max_iter:
+        warnings.warn(f"the fit has not converged after {max_iter} passes", ConvergenceWarning, stacklevel=2)
     return LinearModel([float(x) for x in m.coefficients.toArray()], float(m.intercept))
 
 
-def fit_many(jobs: Sequence, workers: int = 4) -> list:
-    """Run several independent fits concurrently (each is a series of small Spark jobs)."""
-    if len(jobs) <= 1:
-        return [j() for j in jobs]
-    with ThreadPoolExecutor(max_workers=min(workers, len(jobs))) as pool:
-        futures = [pool.submit(j) for j in jobs]
-        return [f.result() for f in futures]
-
-
 def balanced_weight(df: DataFrame, label: str = "label", train_filter: Column | None = None) -> Column:
     """Row weight ``n / (2 n_c)`` from the class counts of the (training) rows."""
     base = df if train_filter is None else df.where(train_filter)
@@ -156,19 +147,53 @@ def log_loss_objective(x: np.ndarray, y: np.ndarray, w: np.ndarray, b: float, re
     return data + pen
 
 
-def fit_logistic_l2_grouped(
+def l1_newton_point(hess: np.ndarray, grad: np.ndarray, at: np.ndarray, penalty: np.ndarray, sweeps: int = 60) -> np.ndarray:
+    """The minimum of ``grad.(w - at) + (w - at).hess.(w - at) / 2 + penalty.|w|`` over ``w``.
+
+    Coordinate descent finds which weights are zero and the signs of the others. With these fixed the rest is one linear
+    system; its solution is taken once it keeps all signs and no zero weight would gain by moving. After ``sweeps`` rounds the
+    point reached is returned, which is lower too and a good start for the next step.
+    """
+    target = hess @ at - grad
+    w = at.copy()
+    slope = hess @ w - target
+    slack = 1e-12 * (1.0 + np.max(np.abs(target)))
+    for _ in range(sweeps):
+        before = w.copy()
+        for j in np.flatnonzero(np.diag(hess) > 0):
+            curve = hess[j, j]
+            free = w[j] - slope[j] / curve
+            moved = math.copysign(max(abs(free) - penalty[j] / curve, 0.0), free)
+            if moved != w[j]:
+                slope += hess[:, j] * (moved - w[j])
+                w[j] = moved
+        used = (w != 0) | (penalty == 0)
+        exact = np.zeros_like(w)
+        exact[used] = np.linalg.lstsq(hess[np.ix_(used, used)], (target - penalty * np.sign(w))[used], rcond=None)[0]
+        rest = hess @ exact - target
+        solved = np.all(np.abs(rest + penalty * np.sign(exact))[used] <= slack)
+        if solved and np.all((np.sign(exact) == np.sign(w)) | (penalty == 0)) and np.all(np.abs(rest[~used]) <= penalty[~used] + slack):
+            return exact
+        if np.max(np.abs(w - before)) <= 1e-14 * (1.0 + np.max(np.abs(w))):
+            break
+    return w
+
+
+def fit_logistic_grouped(
     df: DataFrame,
     features: str = "features",
     label: str = "label",
     reg: float = 1e-4,
     group_col: str | None = None,
     weight_col: str | None = None,
+    l1: bool = False,
     max_iter: int = 30,
     tol: float = 1e-10,
 ) -> dict:
-    """L2 logistic regression by Newton's method, one model per value of ``group_col`` in the same passes.
+    """Logistic regression by Newton's method, one model per value of ``group_col`` in the same passes.
 
-    Minimises mean (weighted) log loss plus ``reg * 0.5 * |w|^2`` (intercept not penalised) per group. Each
+    Minimises mean (weighted) log loss plus ``reg * 0.5 * |w|^2``, or ``reg * |w|_1`` with ``l1`` (a proximal Newton
+    method), per group; the intercept is not penalised. Each
     iteration is one Spark job: every partition computes, per group, the loss, gradient and Hessian of its rows
     at the current weights (numpy over Arrow batches), and a keyed sum adds them up; the driver solves one small
     ``(d+1) x (d+1)`` system per group. A step that raises the objective is halved. Newton needs a handful of
@@ -239,8 +264,8 @@ def fit_logistic_l2_grouped(
 
             sums = data.mapInPandas(partial, schema).groupBy("g", "kind", "idx").agg(F.sum("value").alias("value"))
             parts: dict = {}
-            for r in sums.collect():
-                parts.setdefault(r["g"], {}).setdefault(r["kind"], {})[r["idx"]] = r["value"]
+            for g, kind, idx, value in zip(*(column.to_pylist() for column in sums.toArrow().columns)):
+                parts.setdefault(g, {}).setdefault(kind, {})[idx] = value
             for k in todo:
                 got = parts.get(k)
                 if got is None:
@@ -250,7 +275,7 @@ def fit_logistic_l2_grouped(
                 penal = penals[k]
                 sw = got["s"][0]
                 b = beta[k]
-                objective = got["l"][0] / sw + 0.5 * float(np.sum(penal * b * b))
+                objective = got["l"][0] / sw + float(np.sum(penal * (np.abs(b) if l1 else 0.5 * b * b)))
                 last_obj, last_b = prev[k]
                 if last_obj is not None and objective > last_obj + 1e-15 * max(1.0, abs(last_obj)):
                     # Overshoot: go back halfway towards the last accepted point.
@@ -259,12 +284,16 @@ def fit_logistic_l2_grouped(
                         beta[k] = last_b
                         done.add(k)
                     continue
-                grad = np.array([got["g"].get(i, 0.0) for i in range(m)]) / sw + penal * b
-                hess = np.array([got["h"].get(i, 0.0) for i in range(m * m)]).reshape(m, m) / sw + np.diag(penal)
-                try:
-                    delta = np.linalg.solve(hess, grad)
-                except np.linalg.LinAlgError:
-                    delta = np.linalg.lstsq(hess, grad, rcond=None)[0]
+                grad = np.array([got["g"].get(i, 0.0) for i in range(m)]) / sw
+                hess = np.array([got["h"].get(i, 0.0) for i in range(m * m)]).reshape(m, m) / sw
+                if l1:
+                    delta = b - l1_newton_point(hess, grad, b, penal)
+                else:
+                    grad, hess = grad + penal * b, hess + np.diag(penal)
+                    try:
+                        delta = np.linalg.solve(hess, grad)
+                    except np.linalg.LinAlgError:
+                        delta = np.linalg.lstsq(hess, grad, rcond=None)[0]
                 prev[k] = (objective, b)
                 step[k] = delta
                 beta[k] = b - delta

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from smudge.operators.corruptions import corrupt_scenarios, draw_corruption
 from smudge.operators.encoders import BlockSpec, FittedBlock, assemble, fit_blocks
 from smudge.operators.metrics import confusion_counts, group_error_rates
-from smudge.operators.models import LinearModel, fit_logistic_l2_grouped
+from smudge.operators.models import LinearModel, fit_logistic_grouped
 from smudge.operators.sampling import select_exact
 from smudge.plans.scenarios import label_scenarios, scenario_features, score_scenarios
 from smudge.session import materialise, table_path
@@ -88,7 +88,7 @@ def income_features(prepared: DataFrame, blocks: dict) -> DataFrame:
 
 def fit_income_model(train_feats: DataFrame) -> LinearModel:
     """The L2 logistic regression of the income job on training feature rows."""
-    return fit_logistic_l2_grouped(train_feats, reg=L2_PENALTY)[None]
+    return fit_logistic_grouped(train_feats, reg=L2_PENALTY)[None]
 
 
 @dataclass
@@ -173,7 +173,7 @@ def train_and_test_metrics(run: IncomeRun, scenarios: Sequence[tuple], seed=DEFA
     vec = scenario_features(block_order(), blocks_by_scenario, "scenario")
     train_feats = train_var.select("scenario", "label", vec.alias("features"))
     # One Newton solve for every scenario: each pass aggregates all scenarios' gradients and Hessians.
-    fitted = fit_logistic_l2_grouped(train_feats, reg=L2_PENALTY, group_col="scenario")
+    fitted = fit_logistic_grouped(train_feats, reg=L2_PENALTY, group_col="scenario")
     models = {i: fitted[str(i)] for i in range(len(scenarios))}
     train_var.unpersist()
     test_var = corrupted_test(run, scenarios, seed)

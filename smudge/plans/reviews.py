@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smudge.functions.scalar import concat_text, threshold_label
@@ -31,7 +31,7 @@ from smudge.operators.corruptions import corrupt_scenarios
 from smudge.operators.encoders import BlockSpec, fit_blocks
 from smudge.operators.joins import join_dimension
 from smudge.operators.metrics import confusion_counts, f1_macro_expr, review_scores, roc_auc_expr, roc_auc_swapped_expr
-from smudge.operators.models import LinearModel, balanced_weight, fit_logistic, fit_many
+from smudge.operators.models import LinearModel, balanced_weight, fit_logistic_grouped
 from smudge.plans.scenarios import label_scenarios, scenario_features, score_scenarios
 from smudge.session import materialise
 from smudge.sources.reviews import (
@@ -55,6 +55,8 @@ VERIFIED = "Y"
 TEXT_PARTS = ("product_title", "review_headline", "review_body")
 TEXT_BUCKETS = 100
 L1_PENALTY = 1e-4
+# Largest relative change of the weights in the last step of a fit; the steps shrink quadratically.
+FIT_TOLERANCE = 1e-7
 DEFAULT_SEED = 42
 KEY = "review_id"
 # Kind of error injected into each review model column.
@@ -151,6 +153,7 @@ class ReviewRun:
     test: DataFrame
     blocks: dict
     model: LinearModel
+    balance: Column
     n_train: int
     n_test: int
     n_test_positive: int
@@ -159,9 +162,10 @@ class ReviewRun:
         self.base.unpersist()
 
 
-def fit_review_model(train_feats: DataFrame) -> LinearModel:
-    weighted = train_feats.withColumn("_w", balanced_weight(train_feats, "label"))
-    return fit_logistic(weighted, reg=L1_PENALTY, l1=True, weight_col="_w")
+def fit_review_models(train_feats: DataFrame, balance: Column, group_col: str | None = None) -> dict:
+    """The class-balanced L1 model of every group (key None without groups), all fitted in the same passes."""
+    weighted = train_feats.withColumn("_w", balance)
+    return fit_logistic_grouped(weighted, reg=L1_PENALTY, l1=True, weight_col="_w", group_col=group_col, tol=FIT_TOLERANCE)
 
 
 def review_features(df: DataFrame, blocks: dict) -> DataFrame:
@@ -182,10 +186,11 @@ def start_review(spark: SparkSession, data_dir: str) -> ReviewRun:
     blocks = fit_blocks(train, block_specs())
     feats = review_features(train, blocks).persist(StorageLevel.MEMORY_AND_DISK)
     n_train = feats.count()
-    model = fit_review_model(feats)
+    balance = balanced_weight(feats)
+    model = fit_review_models(feats, balance)[None]
     feats.unpersist()
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
-    return ReviewRun(base, train, test, blocks, model, n_train, int(counts["n"]), int(counts["pos"] or 0))
+    return ReviewRun(base, train, test, blocks, model, balance, n_train, int(counts["n"]), int(counts["pos"] or 0))
 
 
 def score(df: DataFrame, blocks_by_scenario, model_by_scenario, scenario_col: str | None = None) -> DataFrame:
@@ -240,7 +245,7 @@ def test_only_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_S
     )
 
 
-def train_and_test_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED, workers: int = 8,
+def train_and_test_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFAULT_SEED,
                            variants: DataFrame | None = None) -> DataFrame:
     """Corrupt both sides per scenario, refit the affected block (text for text columns) and the model.
 
@@ -257,12 +262,8 @@ def train_and_test_metrics(run: ReviewRun, scenarios: Sequence[tuple], seed=DEFA
         blocks_by_scenario[i] = b
     vec = scenario_features(block_order(), blocks_by_scenario, "scenario")
     train_feats = train_var.select("scenario", "label", vec.alias("features"))
-    per_scenario = [
-        train_feats.where(F.col("scenario") == i).persist(StorageLevel.MEMORY_AND_DISK) for i in range(len(scenarios))
-    ]
-    models = dict(enumerate(fit_many([(lambda d=d: fit_review_model(d)) for d in per_scenario], workers)))
-    for d in per_scenario:
-        d.unpersist()
+    # Every scenario has all training rows with their own labels, so the classes weigh what they weigh in the clean fit.
+    models = {int(i): m for i, m in fit_review_models(train_feats, run.balance, "scenario").items()}
     train_var.unpersist()
     variants = variants or corrupted_inputs(run.test, "test", scenarios, seed)
     m = review_scores(score(variants, blocks_by_scenario, models, "scenario"), ["scenario"])

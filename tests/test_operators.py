@@ -21,7 +21,7 @@ from smudge.operators.metrics import (
     roc_auc_expr,
     roc_auc_swapped_expr,
 )
-from smudge.operators.models import fit_logistic, fit_logistic_l2_grouped, log_loss_objective
+from smudge.operators.models import fit_logistic, fit_logistic_grouped, log_loss_objective
 from smudge.operators.sampling import select_exact, selection_count
 from smudge.operators.valuation import knn_shapley, nearest_neighbours
 from smudge.functions.text import hashed_ngram_vector
@@ -211,7 +211,7 @@ def test_newton_fit_reaches_the_optimum(spark):
     x = rnd.normal(size=(400, 5))
     y = (x @ np.array([1.0, -2.0, 0.5, 0.0, 0.3]) + rnd.normal(size=400) > 0).astype(float)
     df = spark.createDataFrame([(list(map(float, a)), float(b)) for a, b in zip(x, y)], "features array<double>, label double")
-    newton = fit_logistic_l2_grouped(df, reg=1e-4)[None]
+    newton = fit_logistic_grouped(df, reg=1e-4)[None]
     mllib = fit_logistic(df, reg=1e-4, max_iter=500, tol=1e-12)
     f_newton = log_loss_objective(x, y, np.array(newton.weights), newton.intercept, 1e-4, False)
     f_mllib = log_loss_objective(x, y, np.array(mllib.weights), mllib.intercept, 1e-4, False)
@@ -228,15 +228,40 @@ def test_grouped_fit_handles_groups_of_different_widths(spark):
         data[g] = (x, y)
         rows += [(g, list(map(float, a)), float(b)) for a, b in zip(x, y)]
     df = spark.createDataFrame(rows, "g string, features array<double>, label double")
-    fitted = fit_logistic_l2_grouped(df, reg=1e-4, group_col="g")
+    fitted = fit_logistic_grouped(df, reg=1e-4, group_col="g")
     for g, (x, y) in data.items():
         assert len(fitted[g].weights) == x.shape[1]
-        alone = fit_logistic_l2_grouped(df.where(F.col("g") == g), reg=1e-4)[None]
+        alone = fit_logistic_grouped(df.where(F.col("g") == g), reg=1e-4)[None]
         f_group = log_loss_objective(x, y, np.array(fitted[g].weights), fitted[g].intercept, 1e-4, False)
         f_alone = log_loss_objective(x, y, np.array(alone.weights), alone.intercept, 1e-4, False)
         assert f_group == pytest.approx(f_alone, rel=1e-9)
 
 
+def test_l1_fits_of_several_groups_reach_their_optimum(spark):
+    # Two of the columns add up to 1 and one is constant, as one-hot blocks are; the rarer class weighs more.
+    rnd = np.random.default_rng(2)
+    rows, data = [], {}
+    for g, d in (("few", 5), ("many", 12)):
+        x = rnd.normal(size=(500, d))
+        x[:, 0] = rnd.integers(0, 2, 500)
+        x[:, 1], x[:, 2] = 1 - x[:, 0], 1.0
+        y = (x[:, 3] - 2 * x[:, 0] + rnd.normal(size=500) > 0.5).astype(float)
+        w = np.where(y == 1, 250 / y.sum(), 250 / (500 - y.sum()))
+        data[g] = (x, y, w)
+        rows += [(g, list(map(float, a)), float(b), float(c)) for a, b, c in zip(x, y, w)]
+    df = spark.createDataFrame(rows, "g string, features array<double>, label double, w double")
+    fitted = fit_logistic_grouped(df, reg=0.02, l1=True, group_col="g", weight_col="w")
+    for g, (x, y, w) in data.items():
+        b = np.array(fitted[g].weights)
+        alone = fit_logistic(df.where(F.col("g") == g), reg=0.02, l1=True, weight_col="w", max_iter=1000, tol=1e-12)
+        best = log_loss_objective(x, y, np.array(alone.weights), alone.intercept, 0.02, True, w)
+        assert log_loss_objective(x, y, b, fitted[g].intercept, 0.02, True, w) <= best * (1 + 1e-9)
+        # At the optimum the slope of the loss is the penalty where a weight is used, and no larger elsewhere.
+        slope = x.T @ (w * (1 / (1 + np.exp(-(x @ b + fitted[g].intercept))) - y)) / w.sum()
+        assert np.abs(slope[b != 0] + 0.02 * np.sign(b[b != 0])).max() < 1e-8
+        assert np.abs(slope).max() < 0.02 + 1e-8 and (b == 0).any()
+
+
 def test_condition_holds_for_the_last_load_only(spark):
     # "a" met the condition before its last edit, "b" only since then, and "c" was loaded twice at the same time.
     rows = [("a", "Y", 1), ("a", "N", 2), ("b", "N", 1), ("b", "Y", 3), ("c", "Y", 2), ("c", "Y", 2), (None, "Y", 1)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smudge.operators.corruptions import PERMUTATION_INLINE, corrupt_scenarios
 from smudge.operators.joins import fits_broadcast, join_dimension
-from smudge.operators.models import ConvergenceWarning, fit_logistic_l2_grouped
+from smudge.operators.models import ConvergenceWarning, fit_logistic_grouped
 from smudge.operators.sampling import INLINE_GROUPS, select_exact
 from smudge.operators.valuation import knn_shapley
 from smudge.sources.images import PIXELS, classify
@@ -62,10 +62,10 @@ def test_broadcast_limit_counts_bytes(spark):
 def test_unfinished_fits_are_reported(spark):
     df = spark.createDataFrame([([float(i)], int(i > 3)) for i in range(8)], "features array<double>, label int")
     with pytest.warns(ConvergenceWarning):
-        fit_logistic_l2_grouped(df, max_iter=2)
+        fit_logistic_grouped(df, max_iter=2)
     with warnings.catch_warnings():
         warnings.simplefilter("error", ConvergenceWarning)
-        fit_logistic_l2_grouped(df, reg=0.1)
+        fit_logistic_grouped(df, reg=0.1)
 
 
 def _reviews(spark, day, body):
