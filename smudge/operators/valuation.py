@@ -61,7 +61,7 @@ def _block(key: str, n_blocks: int, salt: int):
     return F.pmod(F.xxhash64(F.col(key), F.lit(salt)), F.lit(n_blocks)).cast("int")
 
 
-def _block_distances(top: int | None):
+def _block_distances(top: int | None, decimals: int | None = None):
     def run(train: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
         if train.empty or test.empty:
             return pd.DataFrame(
@@ -73,7 +73,7 @@ def _block_distances(top: int | None):
         if a.shape[1] != b.shape[1]:
             raise ValueError("training and test vectors differ in length")
         d2 = (b * b).sum(1)[:, None] + (a * a).sum(1)[None, :] - 2.0 * (b @ a.T)
-        d2 = np.maximum(d2, 0.0)
+        d2 = np.maximum(d2, 0.0) if decimals is None else np.round(np.maximum(d2, 0.0), decimals)
         train_ids = train["train_id"].to_numpy(np.int64)
         train_labels = train["train_label"].to_numpy(np.int64)
         m, n = d2.shape
@@ -110,6 +110,7 @@ def pair_distances(
     block_rows: int = BLOCK_ROWS,
     n_train: int | None = None,
     n_test: int | None = None,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Squared distances between test and training rows: every pair, or the ``top`` nearest per test row and
     training block. Columns: ``test_id, test_label, train_id, train_label, sq_distance``.
@@ -128,7 +129,7 @@ def pair_distances(
     return (
         tr.groupBy("tb", "sb")
         .cogroup(te.groupBy("tb", "sb"))
-        .applyInPandas(_block_distances(top), PAIR_SCHEMA)
+        .applyInPandas(_block_distances(top, decimals), PAIR_SCHEMA)
     )
 
 
@@ -140,10 +141,11 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, k: int, **kw) -> DataF
 
 
 def neighbour_order(rows: DataFrame, queries: DataFrame, key: str = "image_id", vector: str = "pixels",
-                    block_rows: int = BLOCK_ROWS, n_queries: int | None = None) -> DataFrame:
+                    block_rows: int = BLOCK_ROWS, n_queries: int | None = None, decimals: int | None = None) -> DataFrame:
     """Each query row with all ``rows`` by distance: ``key`` and ``neighbours``, an array of positions, nearest first.
 
     ``rows`` are numbered from 0 without gaps in their column ``position``; of equally near ones, the lower comes first.
+    Vectors with fractions need ``decimals``: squared distances that agree when rounded to them are equal.
     A query takes four bytes per row.
     """
     n_queries = queries.count() if n_queries is None else n_queries
@@ -158,6 +160,7 @@ def neighbour_order(rows: DataFrame, queries: DataFrame, key: str = "image_id",
         if a.shape[1] != b.shape[1]:
             raise ValueError("training and test vectors differ in length")
         squares = np.maximum((b * b).sum(1)[:, None] + (a * a).sum(1)[None, :] - 2.0 * (b @ a.T), 0.0)
+        squares = squares if decimals is None else np.round(squares, decimals)
         return pd.DataFrame({"query": test["query"].to_numpy(), "block": train["block"].iloc[0], "distances": list(squares)})
 
     left = rows.select("position", F.col(vector).alias("v"), F.floor(F.col("position") / block_rows).cast("int").alias("block"))
@@ -256,10 +259,13 @@ def knn_shapley(
     k: int = 10,
     key: str = "image_id",
     truncate: int | None = None,
+    decimals: int | None = None,
     **kw,
 ) -> DataFrame:
     """KNN-Shapley value of every training row: ``image_id`` (``key``), ``shapley_value``.
 
+    ``decimals`` rounds squared distances before they are compared (needed for vectors with fractions).
+
     With ``truncate = T >= k`` only each test row's T nearest training rows are ranked; rows never among them
     get exactly 0 and every value is within 1/T of the exact one.
     """
@@ -270,17 +276,17 @@ def knn_shapley(
     if 0 < n_train <= MOST_ORDERED_ROWS:
         label, vector = kw.get("label", "label"), kw.get("vector", "pixels")
         rows = dense_ids(train.select(F.col(key).cast("long").alias(key), F.col(label).alias("label"), vector), [key], out="position")
-        order = neighbour_order(rows, test, key, vector, kw.get("block_rows", BLOCK_ROWS), n_test)
+        order = neighbour_order(rows, test, key, vector, kw.get("block_rows", BLOCK_ROWS), n_test, decimals)
         order = order.join(test.select(F.col(key).cast("long").alias(key), F.col(label).alias("label")), key)
         terms = order_terms(order, labels_by_position(rows, n_train), k)
         value = F.coalesce(F.col("total"), F.lit(0.0)) / float(max(n_test, 1))
         return rows.select(key, "position").join(terms, "position", "left").select(key, value.alias("shapley_value"))
     if truncate is None:
-        pairs = pair_distances(train, test, key=key, **kw)
+        pairs = pair_distances(train, test, key=key, decimals=decimals, **kw)
         w = Window.partitionBy("test_id").orderBy("sq_distance", "train_id")
         ranked = pairs.withColumn("rank", F.row_number().over(w))
     else:
-        ranked = nearest_neighbours(train, test, truncate, key=key, **kw)
+        ranked = nearest_neighbours(train, test, truncate, key=key, decimals=decimals, **kw)
     terms = shapley_from_ranked(ranked, k)
     sums = terms.groupBy("train_id").agg(F.sum("s").alias("_sum"))
     ids = train.select(F.col(key).cast("long").alias("train_id"))
@@ -291,6 +297,18 @@ def knn_shapley(
     return out
 
 
+def attach_source_values(rows: DataFrame, values: DataFrame, sources: str, key: str, default: float = 0.0) -> DataFrame:
+    """``rows`` with the ``shapley_value`` of the rows that they were made from.
+
+    ``sources`` is an array of the ids behind a row; ``values`` has one row per valued id (``key``, ``shapley_value``).
+    A row takes the value of its first id that has one. Rows whose ids have none, or whose array is empty or NULL, take
+    ``default``. ``rows`` must have a column ``key`` that identifies them; it is any id of their own.
+    """
+    links = rows.select(F.col(key).alias("row"), F.posexplode(sources).alias("place", key))
+    first = links.join(values.select(key, "shapley_value"), key).groupBy("row").agg(F.min_by("shapley_value", "place").alias("shapley_value"))
+    return rows.join(first.withColumnRenamed("row", key), key, "left").fillna(default, ["shapley_value"])
+
+
 def knn_accuracy(neighbours: DataFrame) -> DataFrame:
     """Accuracy of the K-nearest-neighbour classifier from ranked neighbours (majority vote; a tie takes the
     nearest neighbour's label). One row: ``n, accuracy``."""
