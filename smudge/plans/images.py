@@ -80,6 +80,12 @@ def fit_and_predict(split_df: DataFrame, label: str = "label") -> DataFrame:
     return test.select("image_id", "label", model.predict(F.col("features")).alias("prediction"))
 
 
+def classifier_accuracy(train: DataFrame, test: DataFrame) -> float | None:
+    """Share of ``test`` rows whose label the classifier fitted on ``train`` predicts; both have ``pixels`` and ``label``."""
+    sides = [side.select("image_id", "pixels", "label", F.lit(name).alias("split")) for side, name in ((train, "train"), (test, "test"))]
+    return fit_and_predict(sides[0].unionAll(sides[1])).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+
 def image_valuation(split_df: DataFrame, k: int = DEFAULT_K, truncate: int | None = None) -> DataFrame:
     train = split_df.where(F.col("split") == "train")
     test = split_df.where(F.col("split") == "test")
@@ -166,16 +172,21 @@ def image_label_corruption_job(spark: SparkSession, data_dir: str, fraction: flo
     return table
 
 
+def corrupted_train_labels(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION, seed=CORRUPTION_SEED) -> DataFrame:
+    """Every distinct row with its side and with 7 and 9 swapped on an exact share of the training rows that have them."""
+    rows = with_split(distinct_images(read_images(spark, data_dir)), seed, salt="split")
+    out = swap_labels(rows, "image_id", "category_id", (NEGATIVE_ID, POSITIVE_ID), fraction, seed,
+                      salt="train-label-swap", eligible=F.col("split") == "train")
+    return materialise(out.select("image_id", "image", "split", "category_id", "is_corrupted"), "images-split")
+
+
 def image_train_label_corruption_job(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION,
                                      seed=CORRUPTION_SEED) -> DataFrame:
     """Split every distinct row 80/20, then swap 7 and 9 on round-half-even(m f) of the m training rows of 7 or 9.
 
     Writes the corrupted training table and the clean test table, both with their images, and the flipped ids.
     """
-    rows = with_split(distinct_images(read_images(spark, data_dir)), seed, salt="split")
-    out = swap_labels(rows, "image_id", "category_id", (NEGATIVE_ID, POSITIVE_ID), fraction, seed,
-                      salt="train-label-swap", eligible=F.col("split") == "train")
-    table = materialise(out.select("image_id", "image", "split", "category_id", "is_corrupted"), "images-split")
+    table = corrupted_train_labels(spark, data_dir, fraction, seed)
     for split in ("train", "test"):
         materialise(table.where(F.col("split") == split).select("image_id", "image", "category_id"), f"images-{split}")
     materialise(table.where("is_corrupted").select("image_id"), "corrupted-train-ids")

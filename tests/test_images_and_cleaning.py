@@ -57,3 +57,19 @@ def test_resplit_loop_laws_and_resume(spark, data_root):
         assert cur.already_cleaned_rows == prev.already_cleaned_rows + prev.correct_corruption_alarm
     for r in whole:
         assert r.corruption_not_detected_yet == r.total_corrupted_rows - r.already_cleaned_rows - r.correct_corruption_alarm
+
+
+def test_the_fitted_classifier_recovers_once_all_flipped_labels_are_repaired(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    # The first round inspects every training image, so the second one fits the labels that nothing was flipped in.
+    rows = cleaning.cleaning_classifier_effect_job(spark, data_dir, rounds=2, batch=10**6).collect()
+    clean = cleaning.cleaning_classifier_effect_job(spark, data_dir, rounds=1, fraction=0.0).collect()
+    assert [(r.strategy, r.iteration) for r in rows] == [(s, i) for s in ("shapley", "random") for i in (0, 1)]
+    flipped = images.corrupted_train_labels(spark, data_dir).where("is_corrupted").select("image_id")
+    total = images.prepared_images(spark, data_dir).join(flipped, "image_id", "left_semi").count()
+    assert total > 0 and {r.total_corrupted_rows for r in rows} == {total}
+    for first, second in (rows[:2], rows[2:]):
+        assert (first.correct_corruption_alarm, second.already_cleaned_rows, second.correct_corruption_alarm) == (total, total, 0)
+        assert first.model_score < second.model_score == pytest.approx(clean[0].model_score)
+    assert rows[0].model_score == rows[2].model_score
+    assert {(r.total_corrupted_rows, r.fraction_data_cleaned) for r in clean} == {(0, None)}
