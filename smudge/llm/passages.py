@@ -1,9 +1,10 @@
 """Removal of passages that earlier documents hold already.
 
-Every text is cut into units: its lines, and in these the sentences, as a copied passage may begin and end inside a
-line. Units are normalised and hashed, and the digests are grouped over all documents. The earliest occurrence of a
-unit, by document id and place, stays. Where a text has a run of later occurrences that is long enough to be a
-passage, the run is cut out. Shorter runs stay: common phrases and licence lines repeat without being copies.
+Every text is cut into units: its lines, and in these the sentences. As a copied passage may begin and end inside a
+sentence, the words around the end of each unit are a unit too. Units are normalised and hashed, and the digests are
+grouped over all documents. The earliest occurrence of a unit, by document id and place, stays. Where a text has a run of
+words from later occurrences that is long enough to be a passage, the run is cut out. Shorter runs stay: common phrases
+and licence lines repeat without being copies.
 """
 
 from __future__ import annotations
@@ -22,39 +23,61 @@ from smudge.session import materialise, read_table
 #: A unit ends with closing marks before white space, or with its line.
 UNIT = re.compile(r"\S(?:[^\n.!?]|[.!?]+(?!\s|[.!?]|$))*(?:[.!?]+(?=\s|$))?")
 WORDS = re.compile(r"\w+")
-#: Words in a run of repeated units from which it counts as a passage.
+#: Words in a run from which it counts as a passage, and words around the end of a unit that are hashed together.
 LEAST_WORDS = 25
-#: Units that leave a Python worker at a time.
+#: Digests that leave a Python worker at a time.
 UNITS_AT_ONCE = 50_000
+#: A digest with more than this share of all occurrences is joined by broadcast, so such digests are 1,000 at most.
+HOT_SHARE = 1 / 1000
 
 
-def units_of(text: str) -> list[tuple[int, int, int, int]]:
-    """start, end, number of words and digest of each unit with a word; case, marks and spacing don't count."""
-    found = []
-    for m in UNIT.finditer(text):
-        words = WORDS.findall(m[0].lower())
-        if words:
-            digest = xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)
-            found.append((m.start(), m.end(), len(words), digest))
-    return found
+def units_of(text: str) -> list[tuple[int, int]]:
+    """Start and end of each unit with a word."""
+    return [m.span() for m in UNIT.finditer(text) if WORDS.search(text, *m.span())]
+
+
+def spans_of(ends: list[int], width: int) -> Iterator[tuple[int, int, int]]:
+    """Number, first word and last word (exclusive) of all that is hashed in a text whose units end at these words.
+
+    Unit k has number 2 k. The ``width`` words around its end have number 2 k + 1, if the text has so many there.
+    """
+    start = 0
+    for k, end in enumerate(ends):
+        yield 2 * k, start, end
+        if end >= width // 2 and end - width // 2 + width <= ends[-1]:
+            yield 2 * k + 1, end - width // 2, end - width // 2 + width
+        start = end
+
+
+def digests_of(text: str, width: int) -> list[tuple[int, int]]:
+    """Number and digest of all that is hashed in ``text``; case, marks and spacing don't count."""
+    words, ends = [], []
+    for unit in units_of(text):
+        words += WORDS.findall(text, *unit)
+        ends.append(len(words))
+    return [(k, xxhash.xxh3_64_intdigest(" ".join(words[a:b]).lower()) - (1 << 63)) for k, a, b in spans_of(ends, width)]
 
 
 def cut_runs(text: str, repeated: set[int], least_words: int) -> tuple[str, list[dict]]:
-    """``text`` without its long runs of ``repeated`` units (by number), and where in the old text these stood."""
-    units = units_of(text)
-    runs, k = [], 0
-    while k < len(units):
-        first = k
-        while k < len(units) and k in repeated:
-            k += 1
-        if k > first and sum(u[2] for u in units[first:k]) >= least_words:
-            runs.append((units[first][0], units[k][0] if k < len(units) else len(text)))
-        k += k == first
+    """``text`` without its long runs of ``repeated`` words (by the numbers of what was hashed), and where these stood."""
+    starts, ends = [], []
+    for unit in units_of(text):
+        found = [m.start() for m in WORDS.finditer(text, *unit)]
+        starts += [unit[0], *found[1:]]  # marks before the first word belong to it
+        ends.append(len(starts))
+    runs: list[list[int]] = []
+    for a, b in sorted((a, b) for k, a, b in spans_of(ends, least_words) if k in repeated):
+        if runs and a <= runs[-1][1]:
+            runs[-1][1] = max(b, runs[-1][1])
+        else:
+            runs.append([a, b])
+    starts.append(len(text))
+    removed = [{"start": starts[a], "end": starts[b]} for a, b in runs if b - a >= least_words]
     kept, at = [], 0
-    for start, end in runs:
-        kept.append(text[at:start])
-        at = end
-    return "".join([*kept, text[at:]]), [{"start": a, "end": b} for a, b in runs]
+    for span in removed:
+        kept.append(text[at:span["start"]])
+        at = span["end"]
+    return "".join([*kept, text[at:]]), removed
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text",
@@ -77,7 +100,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key:
         for batch in batches:
             rows: list[tuple] = []
             for i, s, value in zip(*(c.to_pylist() for c in batch.columns)):
-                rows += [(i, s, k, u[3]) for k, u in enumerate(units_of(value))]
+                rows += [(i, s, k, digest) for k, digest in digests_of(value, least_words)]
                 if len(rows) >= UNITS_AT_ONCE:
                     yield out(rows)
                     rows = []
@@ -86,8 +109,12 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key:
 
     units = materialise(chosen.mapInArrow(hashed, "id long, same int, unit int, digest long"), "units")
     place = F.struct("id", "same", "unit")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    later = units.join(firsts, "digest").where(place > F.col("first"))
+    grouped = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    firsts = materialise(grouped, "first-units")
+    is_hot = F.col("times") > units.count() * HOT_SHARE
+    hot = F.broadcast(firsts.where(is_hot).drop("times"))
+    rest = units.join(hot, "digest", "left_anti").join(firsts.where(~is_hot).drop("times"), "digest")
+    later = units.join(hot, "digest").unionByName(rest).where(place > F.col("first"))
     by_text = later.groupBy("id", "same").agg(F.collect_set("unit").alias("_units")).withColumnRenamed("id", "_id").withColumnRenamed("same", "_same")
 
     old = docs.drop(removed) if removed else docs

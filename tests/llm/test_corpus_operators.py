@@ -274,6 +274,34 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
     assert passages.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_no_passage_of_fifty_words_stays_in_two_documents(spark):
+    rng = random.Random(16)
+    shared = [" ".join(sentence(rng, rng.randint(6, 18)) for _ in range(9)).split() for _ in range(4)]
+    texts, own = [], []
+    for _ in range(60):
+        # Made-up copies: 50 to 70 words that begin and end anywhere, also inside sentences.
+        passage, size = rng.choice(shared), rng.randint(50, 70)
+        at = rng.randrange(max(1, len(passage) - size))
+        before, after = (" ".join(sentence(rng, 14) for _ in range(3)).rstrip(".") for _ in range(2))
+        texts.append(f"{before} {' '.join(passage[at : at + size])} {after}")
+        own.append((before, after))
+    texts += ["", None, "one line\n" * 3]
+    got = {r.doc_id: r for r in passages.drop_repeated_passages(docs_of(spark, texts)).collect()}
+    seen = set()
+    for i, old in enumerate(texts):
+        kept = old
+        for span in reversed(got[i].removed):
+            kept = kept[: span.start] + kept[span.end :]
+        assert kept == got[i].text
+        words = passages.WORDS.findall((kept or "").lower())
+        runs = {tuple(words[k : k + 50]) for k in range(len(words) - 49)}
+        assert not runs & seen
+        seen |= runs
+    for i, (before, after) in enumerate(own):
+        assert got[i].text.startswith(before) and got[i].text.endswith(after)
+    assert any(r.removed for r in got.values()) and got[0].text == texts[0]
+
+
 def test_links_grow_with_a_large_group_and_not_with_its_square(spark, monkeypatch):
     rng = random.Random(11)
     base = sentence(rng, 220).split()
