@@ -1,17 +1,20 @@
 """Removal of passages that earlier documents hold already.
 
 Every text is cut into units: its lines, and in these the sentences. As a copied passage may begin and end inside a
-sentence, the words around the end of each unit are a unit too. Units are normalised and hashed, and the digests are
-grouped over all documents. The earliest occurrence of a unit, by document id and place, stays. Where a text has a run of
-words from later occurrences that is long enough to be a passage, the run is cut out. Shorter runs stay: common phrases
-and licence lines repeat without being copies.
+sentence, short stretches of words are units too. They lie around words that are chosen by the words near them alone, so
+two texts that share twice as many words as a stretch has, share a stretch. Units are normalised and hashed, and the
+digests are grouped over all documents. The earliest occurrence of a unit, by document id and place, stays. Where a text
+has a run of words from later occurrences that is long enough to be a passage, the run is cut out. Shorter runs stay:
+common phrases and licence lines repeat without being copies.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,7 @@ from smudge.session import materialise, read_table
 #: A unit ends with closing marks before white space, or with its line.
 UNIT = re.compile(r"\S(?:[^\n.!?]|[.!?]+(?!\s|[.!?]|$))*(?:[.!?]+(?=\s|$))?")
 WORDS = re.compile(r"\w+")
-#: Words in a run from which it counts as a passage, and words around the end of a unit that are hashed together.
+#: Words in a run from which it counts as a passage, and words in a stretch.
 LEAST_WORDS = 25
 #: Digests that leave a Python worker at a time.
 UNITS_AT_ONCE = 50_000
@@ -36,37 +39,63 @@ def units_of(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in UNIT.finditer(text) if WORDS.search(text, *m.span())]
 
 
-def spans_of(ends: list[int], width: int) -> Iterator[tuple[int, int, int]]:
-    """Number, first word and last word (exclusive) of all that is hashed in a text whose units end at these words.
+def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest (``pick``) of each ``size`` values in a row."""
+    width = 1
+    while 2 * width <= size:
+        values = pick(values[:-width], values[width:])
+        width *= 2
+    rest = size - width
+    return pick(values[:-rest], values[rest:]) if rest else values
 
-    Unit k has number 2 k. The ``width`` words around its end have number 2 k + 1, if the text has so many there.
+
+def chosen_words(words: list[str], width: int) -> np.ndarray:
+    """Places of the words that have the least hash of some ``width`` words in a row, with room for a stretch around them.
+
+    A word that repeats the one before is not chosen, or a text of one word would have a stretch at each.
+    """
+    before = width // 2
+    if len(words) < 2 * width - 1:
+        return np.empty(0, np.int64)
+    hashes = np.fromiter((zlib.crc32(w.encode()) for w in words), np.int64, len(words))
+    never = 1 << 32
+    hashes[1:][hashes[1:] == hashes[:-1]] = never
+    inner = hashes[before : len(words) - width + before + 1]
+    lows = sliding(inner, width, np.minimum)
+    highest = sliding(np.pad(lows, width - 1, constant_values=-1), width, np.maximum)
+    return np.flatnonzero((highest == inner) & (inner != never)) + before
+
+
+def spans_of(words: list[str], ends: list[int], width: int) -> Iterator[tuple[int, int, int]]:
+    """Number, first word and last word (exclusive) of all that is hashed in a text whose units end at ``ends``.
+
+    Unit k has number 2 k, the stretch of ``width`` words around word k has number 2 k + 1.
     """
-    start = 0
-    for k, end in enumerate(ends):
-        yield 2 * k, start, end
-        if end >= width // 2 and end - width // 2 + width <= ends[-1]:
-            yield 2 * k + 1, end - width // 2, end - width // 2 + width
-        start = end
+    yield from ((2 * k, a, b) for k, (a, b) in enumerate(zip([0, *ends], ends)))
+    yield from ((2 * k + 1, k - width // 2, k - width // 2 + width) for k in chosen_words(words, width).tolist())
 
 
-def digests_of(text: str, width: int) -> list[tuple[int, int]]:
+def digests_of(text: str, width: int) -> Iterator[tuple[int, int]]:
     """Number and digest of all that is hashed in ``text``; case, marks and spacing don't count."""
     words, ends = [], []
     for unit in units_of(text):
-        words += WORDS.findall(text, *unit)
+        words += [w.lower() for w in WORDS.findall(text, *unit)]
         ends.append(len(words))
-    return [(k, xxhash.xxh3_64_intdigest(" ".join(words[a:b]).lower()) - (1 << 63)) for k, a, b in spans_of(ends, width)]
+    for k, a, b in spans_of(words, ends, width):
+        # Units and stretches have hashes of their own, or one could pass for a copy of the other at the same place.
+        yield k, xxhash.xxh3_64_intdigest(" ".join(words[a:b]), seed=k % 2) - (1 << 63)
 
 
 def cut_runs(text: str, repeated: set[int], least_words: int) -> tuple[str, list[dict]]:
     """``text`` without its long runs of ``repeated`` words (by the numbers of what was hashed), and where these stood."""
-    starts, ends = [], []
+    words, starts, ends = [], [], []
     for unit in units_of(text):
-        found = [m.start() for m in WORDS.finditer(text, *unit)]
-        starts += [unit[0], *found[1:]]  # marks before the first word belong to it
+        found = list(WORDS.finditer(text, *unit))
+        words += [m[0].lower() for m in found]
+        starts += [unit[0], *(m.start() for m in found[1:])]  # marks before the first word belong to it
         ends.append(len(starts))
     runs: list[list[int]] = []
-    for a, b in sorted((a, b) for k, a, b in spans_of(ends, least_words) if k in repeated):
+    for a, b in sorted((a, b) for k, a, b in spans_of(words, ends, least_words) if k in repeated):
         if runs and a <= runs[-1][1]:
             runs[-1][1] = max(b, runs[-1][1])
         else:
