@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from smudge.session import materialise, read_table
 
 #: A unit ends with closing marks before white space, or with its line.
-UNIT = re.compile(r"\S(?:[^\n.!?]|[.!?]+(?!\s|[.!?]|$))*(?:[.!?]+(?=\s|$))?")
+UNIT = re.compile(r"\S[^\n.!?]*(?:[.!?]+(?!\s|[.!?]|$)[^\n.!?]*)*(?:[.!?]+(?=\s|$))?")
 WORDS = re.compile(r"\w+")
 #: Words in a run from which it counts as a passage, and words in a stretch.
 LEAST_WORDS = 25
@@ -34,9 +36,15 @@ UNITS_AT_ONCE = 50_000
 HOT_SHARE = 1 / 1000
 
 
-def units_of(text: str) -> list[tuple[int, int]]:
-    """Start and end of each unit with a word."""
-    return [m.span() for m in UNIT.finditer(text) if WORDS.search(text, *m.span())]
+def units_of(text: str) -> tuple[list[str], list[int], list[int]]:
+    """The words of ``text`` in lower case; of each unit with a word, its place in the text and the number of words up to its end."""
+    words, starts, ends = [], [], []
+    for unit in UNIT.finditer(text):
+        if found := WORDS.findall(unit[0]):
+            words += found
+            starts.append(unit.start())
+            ends.append(len(words))
+    return " ".join(words).lower().split(" ") if words else [], starts, ends
 
 
 def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -52,13 +60,15 @@ def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
 def chosen_words(words: list[str], width: int) -> np.ndarray:
     """Places of the words that have the least hash of some ``width`` words in a row, with room for a stretch around them.
 
-    A word that repeats the one before is not chosen, or a text of one word would have a stretch at each.
+    Each is hashed with the word before, as single words repeat often. Where one word follows itself again and again, none
+    is chosen, or such a text would have a stretch at each word.
     """
     before = width // 2
     if len(words) < 2 * width - 1:
         return np.empty(0, np.int64)
-    hashes = np.fromiter((zlib.crc32(w.encode()) for w in words), np.int64, len(words))
+    single = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.int64, len(words))
     never = 1 << 32
+    hashes = (single * 0x9E3779B1 + np.roll(single, 1) * 0x85EBCA77 >> 16) % never
     hashes[1:][hashes[1:] == hashes[:-1]] = never
     inner = hashes[before : len(words) - width + before + 1]
     lows = sliding(inner, width, np.minimum)
@@ -75,33 +85,33 @@ def spans_of(words: list[str], ends: list[int], width: int) -> Iterator[tuple[in
     yield from ((2 * k + 1, k - width // 2, k - width // 2 + width) for k in chosen_words(words, width).tolist())
 
 
-def digests_of(text: str, width: int) -> Iterator[tuple[int, int]]:
-    """Number and digest of all that is hashed in ``text``; case, marks and spacing don't count."""
-    words, ends = [], []
-    for unit in units_of(text):
-        words += [w.lower() for w in WORDS.findall(text, *unit)]
-        ends.append(len(words))
-    for k, a, b in spans_of(words, ends, width):
-        # Units and stretches have hashes of their own, or one could pass for a copy of the other at the same place.
-        yield k, xxhash.xxh3_64_intdigest(" ".join(words[a:b]), seed=k % 2) - (1 << 63)
+def digests_of(text: str, width: int) -> tuple[list[int], list[int]]:
+    """Numbers and digests of all that is hashed in ``text``; case, marks and spacing don't count."""
+    words, _, ends = units_of(text)
+    spans = list(spans_of(words, ends, width))
+    # Units and stretches have hashes of their own, or one could pass for a copy of the other at the same place.
+    return [k for k, _, _ in spans], [xxhash.xxh3_64_intdigest(" ".join(words[a:b]), k & 1) for k, a, b in spans]
 
 
 def cut_runs(text: str, repeated: set[int], least_words: int) -> tuple[str, list[dict]]:
     """``text`` without its long runs of ``repeated`` words (by the numbers of what was hashed), and where these stood."""
-    words, starts, ends = [], [], []
-    for unit in units_of(text):
-        found = list(WORDS.finditer(text, *unit))
-        words += [m[0].lower() for m in found]
-        starts += [unit[0], *(m.start() for m in found[1:])]  # marks before the first word belong to it
-        ends.append(len(starts))
+    words, starts, ends = units_of(text)
+
+    def place(word: int) -> int:
+        """Where a word begins; marks before the first word of a unit belong to it."""
+        unit = bisect_right(ends, word)
+        if unit == len(ends):
+            return len(text)
+        before = word - (ends[unit - 1] if unit else 0)
+        return next(islice(WORDS.finditer(text, starts[unit]), before, None)).start() if before else starts[unit]
+
     runs: list[list[int]] = []
     for a, b in sorted((a, b) for k, a, b in spans_of(words, ends, least_words) if k in repeated):
         if runs and a <= runs[-1][1]:
             runs[-1][1] = max(b, runs[-1][1])
         else:
             runs.append([a, b])
-    starts.append(len(text))
-    removed = [{"start": starts[a], "end": starts[b]} for a, b in runs if b - a >= least_words]
+    removed = [{"start": place(a), "end": place(b)} for a, b in runs if b - a >= least_words]
     kept, at = [], 0
     for span in removed:
         kept.append(text[at:span["start"]])
@@ -120,21 +130,25 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key:
     """
     same = F.hash(key, text)  # tells rows with equal keys apart
     chosen = docs.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("id"), same.alias("same"), F.col(text).alias("text"))
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["id", "same", "unit", "digest"])
+        def out(texts: list[int], numbers: list[int], digests: list[int]) -> pa.RecordBatch:
+            of_text = batch.select(["id", "same"]).take(pa.array(texts, pa.int64()))
+            signed = np.array(digests, np.uint64).view(np.int64)
+            return pa.RecordBatch.from_arrays([*of_text.columns, pa.array(numbers, pa.int32()), pa.array(signed)], ["id", "same", "unit", "digest"])
 
         for batch in batches:
-            rows: list[tuple] = []
-            for i, s, value in zip(*(c.to_pylist() for c in batch.columns)):
-                rows += [(i, s, k, digest) for k, digest in digests_of(value, least_words)]
-                if len(rows) >= UNITS_AT_ONCE:
-                    yield out(rows)
-                    rows = []
-            if rows:
-                yield out(rows)
+            texts, numbers, digests = [], [], []
+            for row, value in enumerate(batch.column("text")):
+                found, hashes = digests_of(value.as_py(), least_words)
+                texts += [row] * len(found)
+                numbers += found
+                digests += hashes
+                if len(texts) >= UNITS_AT_ONCE:
+                    yield out(texts, numbers, digests)
+                    texts, numbers, digests = [], [], []
+            if texts:
+                yield out(texts, numbers, digests)
 
     units = materialise(chosen.mapInArrow(hashed, "id long, same int, unit int, digest long"), "units")
     place = F.struct("id", "same", "unit")
