@@ -27,8 +27,8 @@ from smudge.session import materialise, read_table
 LONGEST, LEAST, BEST = 5, 100, 2000
 #: Bits of the map of frequent fingerprints (16 MB), and those of one stretch of it.
 MAP_BITS, STRETCH = 1 << 27, 1 << 15
-#: Text bytes that a Python worker splits at a time.
-SLICE_BYTES = 8 << 20
+#: Text bytes that a Python worker splits at a time; their runs take about 30 times as much memory.
+SLICE_BYTES = 2 << 20
 UNKNOWN = "und"
 #: Stands for a null key: greater than all others.
 NO_KEY = (1 << 63) - 1
@@ -111,6 +111,8 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, np.ndarray
         for a, b in by_bytes(batch.column(0), SLICE_BYTES):
             text, lang, key = (column.slice(a, b - a) for column in batch.columns)
             yield Runs(text, lang), np.asarray(pc.fill_null(key, NO_KEY))
+        # Workers stay alive between stages; what they hold is missing from the executor's joins.
+        pa.default_memory_pool().release_unused()
 
 
 def frequent_fingerprints(texts: DataFrame, lengths: list[int], least: int, known: Broadcast) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from smudge.llm import collocations, languages, whitening
@@ -139,3 +141,14 @@ def test_fixed_point_leaves_out_what_is_no_vector(spark):
     rows = [(None,), ([],), ([1.0, None],), ([nan, 1.0],), ([-inf, 1.0],), ([1e300, 0.0],), ([-0.01, 1.5],)]
     got = spark.createDataFrame(rows, "v array<double>").select(whitening.fixed_point("v").alias("x")).collect()
     assert [r.x for r in got] == [None] * 6 + [[999_999, 1_000_096]]
+
+
+def test_runs_of_words_take_little_memory_at_a_time():
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = pa.RecordBatch.from_arrays([pa.array([text] * 9000), pa.array(["en"] * 9000), pa.array(range(9000))], ["text", "lang", "key"])
+    tracemalloc.start()
+    n = sum(len(runs.fingerprints(runs.starts(2), 2)) for runs, _ in collocations.slices([rows]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 9000 * 199
+    assert peak < 100 << 20
