@@ -47,6 +47,20 @@ def ngrams_1_to(text: Column, max_n: int = 3) -> Column:
     return F.concat(*[ngrams(toks, n) for n in range(1, max_n + 1)])
 
 
+def counted(df: DataFrame, items: str, item: str, n: str = "n") -> DataFrame:
+    """Each row once for every distinct entry of its array ``items``, as ``item``, with the number of its occurrences ``n``.
+
+    Entries are counted where their row lies: equal ones stand together once the array is sorted. Neither a shuffle nor a
+    hash table holds the entries of many rows.
+    """
+    others = [c for c in df.columns if c != items]
+    ends = F.filter(F.sequence(F.lit(1), F.size("_sorted")), lambda i: (i == F.size("_sorted")) | ~F.get("_sorted", i).eqNullSafe(F.get("_sorted", i - 1)))
+    runs = F.transform("_ends", lambda end, k: F.struct(
+        F.get("_sorted", end - 1).alias(item), (end - F.coalesce(F.get("_ends", k - 1), F.lit(0))).cast("bigint").alias(n)))
+    staged = df.where(F.size(items) > 0).select(*others, F.sort_array(items).alias("_sorted")).withColumn("_ends", ends)
+    return staged.select(*others, F.inline(runs))
+
+
 def hashed_ngram_vector(df: DataFrame, text_col: str, out: str, buckets: int = 100, max_n: int = 3) -> DataFrame:
     """Signed hashed n-gram counts in ``buckets`` slots, L2-normalised, computed row by row in the JVM.
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smudge.functions.scalar import concat_text, threshold_label
-from smudge.functions.text import hashed_ngram_vector, ngrams_1_to
+from smudge.functions.text import counted, hashed_ngram_vector, ngrams_1_to
 from smudge.operators.corruptions import corrupt_scenarios
 from smudge.operators.encoders import BlockSpec, fit_blocks
 from smudge.operators.joins import join_dimension
@@ -359,10 +359,9 @@ def review_prepared_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_ngram_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per review and distinct word 1-3-gram, its count (one exploded row per n-gram occurrence, then counted)."""
+    """Per review and distinct word 1-3-gram, its count (each text is counted on its own)."""
     base = with_text(review_base(spark, data_dir))
-    grams = base.select(KEY, F.explode(ngrams_1_to(F.col("text"), 3)).alias("ngram"))
-    return grams.groupBy(KEY, "ngram").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    return counted(base.select(KEY, ngrams_1_to(F.col("text"), 3).alias("ngrams")), "ngrams", "ngram")
 
 
 def hash_ngrams_job(spark: SparkSession, data_dir: str) -> DataFrame:
