@@ -142,7 +142,9 @@ def parse_lines(lines: DataFrame, schema: StructType, sep: str = ", ", missing:
     values = [t if isinstance(f.dataType, StringType) else t.try_cast(f.dataType) for t, f in zip(texts, schema.fields)]
     unread = [F.when(t.isNotNull() & v.isNull(), F.lit(f"{f.name} is no number")) for t, v, f in zip(texts, values, schema.fields)]
     short = F.when(F.size("fields") != len(schema), F.concat(F.size("fields").cast("string"), F.lit(f" fields instead of {len(schema)}")))
-    judged = lines.withColumn("fields", fields).withColumn("reason", F.coalesce(short, *unread))
+    # A row of its own keeps the fields: a filter on the reason would otherwise split the line anew for each of its columns.
+    parted = lines.select("*", F.explode(F.array(fields)).alias("fields"))
+    judged = parted.withColumn("reason", F.coalesce(short, *unread))
     rows = judged.where("reason is null").select("file", *[v.alias(f.name) for v, f in zip(values, schema.fields)])
     return rows, judged.where("reason is not null").select("file", "line", "reason")
 
