@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from smudge.operators.valuation import nearest_neighbours
+from smudge.plans.images import split_images
 
 
 def _images(spark, vectors, kind, first=0):
@@ -26,3 +27,10 @@ def test_nearest_neighbours_shuffle_no_pairs(spark, kind, top, decimals):
     squares = np.round(((test[:, None, :] - train[None, :, :]) ** 2).sum(2), decimals or 0)
     expected = {(100 + q, rank + 1, int(t)) for q, row in enumerate(squares) for rank, t in enumerate(np.argsort(row, kind="stable")[:5])}
     assert {(r.test_id, r.rank, r.train_id) for r in found.collect()} == expected
+
+
+def test_images_are_decoded_once_for_the_split(spark, sf0001):
+    split = split_images(spark, sf0001)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        split.explain()
+    assert "InMemoryTableScan" in plan.getvalue()
