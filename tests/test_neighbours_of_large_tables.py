@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from smudge.operators.valuation import nearest_neighbours
-from smudge.plans.images import split_images
+from smudge.plans.cleaning import unrepaired_errors_job
+from smudge.plans.images import prepared_images, split_images
 
 
 def _images(spark, vectors, kind, first=0):
@@ -34,3 +35,9 @@ def test_images_are_decoded_once_for_the_split(spark, sf0001):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         split.explain()
     assert "InMemoryTableScan" in plan.getvalue()
+
+
+def test_a_round_and_its_known_errors_share_the_decoded_images(spark, sf0001):
+    spark.catalog.clearCache()
+    unrepaired_errors_job(spark, sf0001)
+    assert prepared_images(spark, sf0001).storageLevel.useMemory
