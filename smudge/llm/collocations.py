@@ -29,6 +29,8 @@ LONGEST, LEAST, BEST = 5, 100, 2000
 MAP_BITS, STRETCH = 1 << 27, 1 << 15
 #: Text bytes that a Python worker splits at a time; their runs take about 30 times as much memory.
 SLICE_BYTES = 2 << 20
+#: Phrases that a Python worker holds to add up what its slices have in common.
+HELD_ROWS = 1 << 20
 UNKNOWN = "und"
 #: Stands for a null key: greater than all others.
 NO_KEY = (1 << 63) - 1
@@ -128,6 +130,29 @@ def frequent_fingerprints(texts: DataFrame, lengths: list[int], least: int, know
     return counted.groupBy("fingerprint").agg(F.sum("times").alias("times")).where(F.col("times") >= least).select("fingerprint")
 
 
+def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per lang and phrase with the sum of its times and its smallest first_doc, as far as ``HELD_ROWS`` have room."""
+    held, rows, least = [], 0, HELD_ROWS // 4
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= least:
+            held = sums(held)
+            rows = sum(part.num_rows for part in held)
+            if rows > HELD_ROWS // 2:
+                yield from held
+                held, rows = [], 0
+            least = max(HELD_ROWS // 4, 2 * rows)
+    if held:
+        yield from sums(held)
+
+
+def sums(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    table = pa.Table.from_batches(batches).group_by(["lang", "phrase"], use_threads=False)
+    table = table.aggregate([("times", "sum"), ("first_doc", "min")])
+    return table.rename_columns(["lang", "phrase", "times", "first_doc"]).to_batches()
+
+
 def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, phrase (an array of words), times and first_doc, for phrases that occur ``least`` times or more.
 
@@ -143,6 +168,9 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
         known = share(bits.tobytes())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from summed(occurrences(batches))
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(known.value, dtype=np.uint8)
         for runs, keys in slices(batches):
             sizes = np.bincount(runs.lang, minlength=len(runs.langs))
@@ -163,12 +191,13 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
                 yield phrases(runs.langs.take(pa.array(rows[new, 0])), lists, np.diff(np.append(new, len(rows))), firsts)
 
     def phrases(langs: pa.Array, lists: pa.Array, times: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
-        columns = [langs, lists, pa.array(times.astype(np.int64)), pa.array(firsts.astype(np.int64))]
+        columns = [langs, pc.binary_join(lists, " "), pa.array(times.astype(np.int64)), pa.array(firsts.astype(np.int64))]
         return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "times", "first_doc"])
 
-    found = texts.mapInArrow(read, "lang string, phrase array<string>, times long, first_doc long")
+    found = texts.mapInArrow(read, "lang string, phrase string, times long, first_doc long")
     found = found.groupBy("lang", "phrase").agg(F.sum("times").alias("times"), F.nullif(F.min("first_doc"), F.lit(NO_KEY)).alias("first_doc"))
-    return found.where((F.col("times") >= least) | (F.size("phrase") == 0))
+    found = found.where((F.col("times") >= least) | (F.col("phrase") == ""))
+    return found.withColumn("phrase", F.when(F.col("phrase") == "", F.array().cast("array<string>")).otherwise(F.split("phrase", " ")))
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, best: int | None = BEST, cover: int = 100,

@@ -57,6 +57,14 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, cover):
     assert sorted(map(tuple, got)) == counted_phrases(rows, 4, 4, 30, cover)
 
 
+def test_slices_of_a_task_share_the_rows_of_their_phrases(monkeypatch):
+    monkeypatch.setattr(collocations, "HELD_ROWS", 12)
+    names = ["lang", "phrase", "times", "first_doc"]
+    slices = [pa.RecordBatch.from_pydict(dict(zip(names, [["en", "en"], ["", "a b"], [5, 2], [9, 8 - i]]))) for i in range(6)]
+    rows = [tuple(row.values()) for batch in collocations.summed(iter(slices)) for row in batch.to_pylist()]
+    assert sorted(rows) == [("en", "", 30, 9), ("en", "a b", 12, 3)]
+
+
 def test_phrases_survive_colliding_fingerprints(spark, monkeypatch):
     """With fingerprints of four bits, every phrase passes for a frequent one."""
     exact = collocations.Runs.fingerprints
