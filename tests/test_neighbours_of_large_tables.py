@@ -6,7 +6,7 @@ import io
 import numpy as np
 import pytest
 
-from smudge.operators.valuation import nearest_neighbours
+from smudge.operators.valuation import knn_shapley, nearest_neighbours
 from smudge.plans.cleaning import unrepaired_errors_job
 from smudge.plans.images import prepared_images, split_images
 
@@ -30,6 +30,16 @@ def test_nearest_neighbours_shuffle_no_pairs(spark, kind, top, decimals):
     assert {(r.test_id, r.rank, r.train_id) for r in found.collect()} == expected
 
 
+def test_truncated_values_need_no_row_for_each_neighbour(spark):
+    train, test = (_images(spark, np.random.default_rng(8).integers(0, 9, (n, 3)), "int", first) for n, first in ((30, 0), (6, 100)))
+    values = knn_shapley(train, test, 3, truncate=5)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        values.explain()
+    assert "Window" not in plan.getvalue()
+    exact = {r.image_id: r.shapley_value for r in knn_shapley(train, test, 3).collect()}
+    assert all(abs(r.shapley_value - exact[r.image_id]) <= 1 / 5 for r in values.collect())
+
+
 def test_images_are_decoded_once_for_the_split(spark, sf0001):
     split = split_images(spark, sf0001)
     with contextlib.redirect_stdout(io.StringIO()) as plan:
